@@ -36,8 +36,8 @@ def parse_date(col: str | Column, formats: Sequence[str] = ("d/M/yyyy",)) -> Col
     Single-letter day and month patterns accept padded and unpadded text.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(*[F.try_to_date(c, F.lit(f)) for f in formats]) if len(formats) > 1 \
-        else F.try_to_date(c, F.lit(formats[0]))
+    parsed = [F.try_to_date(c, f) for f in formats]
+    return F.coalesce(*parsed) if len(parsed) > 1 else parsed[0]
 
 
 def grouped_number(col: str | Column) -> Column:
