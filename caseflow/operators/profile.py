@@ -147,3 +147,21 @@ def inverse_scale(value, centre, scale):
 def fill_leading(df: DataFrame, cols: Sequence[str], value: float = 0.0) -> DataFrame:
     """Replace remaining nulls and NaN in ``cols`` by ``value``."""
     return df.withColumns({c: F.coalesce(nan_to_null(c), F.lit(value)) for c in cols})
+
+
+def robust_scale_wide(df: DataFrame, ids: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """``ids`` and each of ``cols`` scaled by median and inter-quartile range, in wide form.
+
+    The per-column statistics (two numbers per column) are computed as one
+    grouped aggregate and applied as literals, so the rows are scaled in a
+    single projection.
+    """
+    stats = {r["feature"]: (r["centre"], r["iqr"])
+             for r in quartile_stats(long_form(df, [], cols, "feature", "x"),
+                                     ["feature"], "x").collect()}
+
+    def scaled(c: str):
+        centre, iqr = stats[c]
+        return (F.col(c).cast("double") - F.lit(centre)) / F.lit(iqr if iqr else 1.0)
+
+    return df.select(*ids, *[scaled(c).alias(c) for c in cols])
