@@ -1,0 +1,231 @@
+"""Small regression-tree ensembles that run inside one Spark task.
+
+Used where many small models are trained at once: the grid searches train
+one model per (candidate, fold) group of a day-level table, and boosting
+variants that MLlib lacks (AdaBoost.R2; Huber, absolute and quantile
+gradient boosting) are fitted per group. Spark distributes the groups; each
+task sees one training fold of at most a few hundred days.
+
+Splits minimise the weighted squared error; each split threshold is the
+midpoint between neighbouring distinct values.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+
+
+@dataclass
+class Tree:
+    feature: list = field(default_factory=list)
+    threshold: list = field(default_factory=list)
+    left: list = field(default_factory=list)
+    right: list = field(default_factory=list)
+    value: list = field(default_factory=list)
+
+    def leaves(self, X: np.ndarray) -> np.ndarray:
+        """Index of the leaf each row of ``X`` falls in."""
+        node = np.zeros(len(X), dtype=int)
+        feat = np.array(self.feature)
+        thr = np.array(self.threshold)
+        left = np.array(self.left)
+        right = np.array(self.right)
+        active = feat[node] >= 0
+        while active.any():
+            idx = np.where(active)[0]
+            go_left = X[idx, feat[node[idx]]] <= thr[node[idx]]
+            node[idx] = np.where(go_left, left[node[idx]], right[node[idx]])
+            active = feat[node] >= 0
+        return node
+
+    def predict(self, X: np.ndarray) -> np.ndarray:
+        return np.array(self.value)[self.leaves(X)]
+
+
+def _best_split(X, y, w, min_leaf, features):
+    best = (0.0, -1, 0.0)
+    total_w, total_wy = w.sum(), (w * y).sum()
+    parent = total_wy * total_wy / total_w
+    n = len(y)
+    for f in features:
+        order = np.argsort(X[:, f], kind="stable")
+        xs, ys, ws = X[order, f], y[order], w[order]
+        cw, cwy = np.cumsum(ws)[:-1], np.cumsum(ws * ys)[:-1]
+        rw, rwy = total_w - cw, total_wy - cwy
+        counts = np.arange(1, n)
+        ok = (xs[1:] > xs[:-1]) & (counts >= min_leaf) & (n - counts >= min_leaf) \
+            & (cw > 0) & (rw > 0)
+        if not ok.any():
+            continue
+        gain = np.where(ok, cwy * cwy / np.where(cw > 0, cw, 1)
+                        + rwy * rwy / np.where(rw > 0, rw, 1) - parent, -np.inf)
+        i = int(np.argmax(gain))
+        if gain[i] > best[0] + 1e-12:
+            best = (float(gain[i]), int(f), float((xs[i] + xs[i + 1]) / 2))
+    return best
+
+
+def fit_tree(X: np.ndarray, y: np.ndarray, w: np.ndarray | None = None,
+             max_depth: int | None = None, min_leaf: int = 1, min_split: int = 2,
+             max_features: int | None = None, rng: np.random.Generator | None = None) -> Tree:
+    """Fit a regression tree; leaf values are weighted means."""
+    w = np.ones(len(y)) if w is None else w
+    d = X.shape[1]
+    tree = Tree()
+
+    def grow(idx, depth):
+        node = len(tree.feature)
+        tree.feature.append(-1)
+        tree.threshold.append(0.0)
+        tree.left.append(-1)
+        tree.right.append(-1)
+        tree.value.append(float(np.average(y[idx], weights=w[idx])) if w[idx].sum() > 0
+                          else float(y[idx].mean()))
+        if (max_depth is not None and depth >= max_depth) or len(idx) < max(min_split, 2 * min_leaf):
+            return node
+        feats = np.arange(d) if not max_features or max_features >= d \
+            else rng.choice(d, size=max_features, replace=False)
+        gain, f, thr = _best_split(X[idx], y[idx], w[idx], min_leaf, feats)
+        if f < 0:
+            return node
+        mask = X[idx, f] <= thr
+        tree.feature[node], tree.threshold[node] = f, thr
+        tree.left[node] = grow(idx[mask], depth + 1)
+        tree.right[node] = grow(idx[~mask], depth + 1)
+        return node
+
+    grow(np.arange(len(y)), 0)
+    return tree
+
+
+def n_features(setting, d: int) -> int | None:
+    """Features tried per split: ``all`` (None), ``sqrt`` or a count."""
+    if setting in (None, "all", "auto"):
+        return None
+    if setting == "sqrt":
+        return max(1, int(np.sqrt(d)))
+    return int(setting)
+
+
+def fit_forest(X, y, n_trees=100, max_depth=None, min_leaf=1, min_split=2,
+               max_features=None, bootstrap=True, seed=0):
+    """Bagged trees; the prediction is the mean of the trees.
+
+    Returns a function of ``(Z, k)``: the first ``k`` trees of a forest are
+    the forest grown with ``k`` trees and the same seed.
+    """
+    rng = np.random.default_rng(seed)
+    mf = n_features(max_features, X.shape[1])
+    trees = []
+    for _ in range(n_trees):
+        idx = rng.integers(0, len(y), len(y)) if bootstrap else np.arange(len(y))
+        trees.append(fit_tree(X[idx], y[idx], None, max_depth, min_leaf, min_split, mf, rng))
+
+    def predict(Z, k=None):
+        return np.mean([t.predict(Z) for t in trees[:k]], axis=0)
+
+    return predict
+
+
+def _weighted_median(preds: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    order = np.argsort(preds, axis=1, kind="stable")
+    sorted_p = np.take_along_axis(preds, order, axis=1)
+    cdf = np.cumsum(weights[order], axis=1)
+    idx = np.argmax(cdf >= 0.5 * cdf[:, -1:], axis=1)
+    return sorted_p[np.arange(len(preds)), idx]
+
+
+def fit_adaboost(X, y, n_rounds=50, rate=1.0, loss="linear", max_depth=None, seed=0):
+    """AdaBoost.R2 (Drucker, 1997) with trees fitted on weighted bootstrap samples.
+
+    Returns a function of ``(Z, rounds)`` so that one fit also answers every
+    shorter number of rounds: the first rounds of a longer run are exactly a
+    shorter run.
+    """
+    rng = np.random.default_rng(seed)
+    n = len(y)
+    w = np.full(n, 1.0 / n)
+    trees, alphas = [], []
+    for _ in range(n_rounds):
+        idx = rng.choice(n, n, replace=True, p=w)
+        tree = fit_tree(X[idx], y[idx], None, max_depth)
+        err = np.abs(tree.predict(X) - y)
+        top = err.max()
+        if top <= 0:
+            trees.append(tree)
+            alphas.append(1.0)
+            break
+        rel = err / top
+        lvec = rel if loss == "linear" else rel ** 2 if loss == "square" else 1 - np.exp(-rel)
+        avg = float((w * lvec).sum())
+        if avg >= 0.5:
+            if not trees:
+                trees.append(tree)
+                alphas.append(1.0)
+            break
+        beta = avg / (1 - avg)
+        trees.append(tree)
+        alphas.append(rate * np.log(1 / beta))
+        w = w * np.power(beta, (1 - lvec) * rate)
+        w = w / w.sum()
+
+    def predict(Z, rounds=None):
+        k = len(trees) if rounds is None else min(rounds, len(trees))
+        preds = np.stack([t.predict(Z) for t in trees[:k]], axis=1)
+        return _weighted_median(preds, np.array(alphas[:k]))
+
+    return predict
+
+
+def fit_boosting(X, y, n_rounds=100, rate=0.1, loss="squared", alpha=0.9, max_depth=3,
+                 max_features=None, seed=0):
+    """Gradient boosting (Friedman, 2001) with squared, absolute, Huber or quantile loss.
+
+    Each round fits a tree to the negative gradient and then sets every
+    leaf to the loss-optimal step on the current residuals. Returns a
+    function of ``(Z, rounds)`` like ``fit_adaboost``.
+    """
+    rng = np.random.default_rng(seed)
+    mf = n_features(max_features, X.shape[1])
+    init = {"squared": np.mean(y), "quantile": np.quantile(y, alpha)}.get(loss, np.median(y))
+    F = np.full(len(y), init)
+    rounds = []
+    for _ in range(n_rounds):
+        r = y - F
+        delta = None
+        if loss == "squared":
+            g = r
+        elif loss == "absolute":
+            g = np.sign(r)
+        elif loss == "huber":
+            delta = np.quantile(np.abs(r), alpha)
+            g = np.where(np.abs(r) <= delta, r, delta * np.sign(r))
+        else:
+            g = np.where(r > 0, alpha, alpha - 1)
+        tree = fit_tree(X, g, None, max_depth, 1, 2, mf, rng)
+        leaf = tree.leaves(X)
+        values = np.array(tree.value, dtype=float)
+        for node in np.unique(leaf):
+            rr = r[leaf == node]
+            if loss == "absolute":
+                values[node] = np.median(rr)
+            elif loss == "huber":
+                med = np.median(rr)
+                dev = rr - med
+                values[node] = med + np.mean(np.sign(dev) * np.minimum(delta, np.abs(dev)))
+            elif loss == "quantile":
+                values[node] = np.quantile(rr, alpha)
+        tree.value = list(values)
+        F = F + rate * values[leaf]
+        rounds.append(tree)
+
+    def predict(Z, k=None):
+        k = len(rounds) if k is None else min(k, len(rounds))
+        out = np.full(len(Z), init, dtype=float)
+        for t in rounds[:k]:
+            out = out + rate * t.predict(Z)
+        return out
+
+    return predict

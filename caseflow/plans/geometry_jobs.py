@@ -31,16 +31,16 @@ N_COMPONENTS = 4
 
 
 def scaled_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``date``, ``id`` (0-based date rank) and the 22 robust-scaled features.
+    """``date``, ``id`` (0-based date rank), ``new_cases`` and the 22 robust-scaled features.
 
     The rank is a window over the day table, whose size is set by the
     calendar; it is materialised once so that every consumer sees the same ids.
     """
     table = model_features(spark, base_dir)
-    scaled = pf.robust_scale_wide(table, ["date"], FEATURES)
+    scaled = pf.robust_scale_wide(table, ["date", "new_cases"], FEATURES)
     ranked = scaled.withColumn("id", (F.row_number().over(Window.orderBy("date")) - 1).cast("long"))
     checkpoint_dir(spark)
-    return ranked.select("date", "id", *FEATURES).checkpoint()
+    return ranked.select("date", "id", "new_cases", *FEATURES).checkpoint()
 
 
 def fitted_components(days: DataFrame) -> pca.Components:
