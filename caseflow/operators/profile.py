@@ -70,26 +70,29 @@ def describe(df: DataFrame, cols: Sequence[str], exact: bool = True) -> DataFram
 def correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every pair of ``cols``, strict lower triangle.
 
-    One pass: for each pair ``(row_var, col_var)`` with ``row_var`` later in
-    ``cols``, sample covariance over the rows where both are present divided
-    by the product of the sample deviations over the same rows. A zero
-    deviation gives null instead of an error.
+    For each pair ``(row_var, col_var)`` with ``row_var`` later in ``cols``:
+    sample covariance over the rows where both are present divided by the
+    product of the sample deviations over the same rows; null when a
+    deviation is 0 or fewer than two rows have both.
+
+    Each row emits one ``(row_var, col_var, x, y)`` record per pair through
+    ``inline``; covariance and deviations are grouped aggregates per pair
+    over the records where both values are present. Their partial aggregates
+    run before the shuffle, so at most one record per pair and task crosses the network,
+    however long the table.
     """
     pairs = [(cols[i], cols[j]) for i in range(len(cols)) for j in range(i)]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        cov = F.covar_samp(F.when(both, x), F.when(both, y))
-        sx = F.stddev_samp(F.when(both, x))
-        sy = F.stddev_samp(F.when(both, y))
-        aggs.append(F.try_divide(cov, sx * sy).alias(f"c{k}"))
-    wide = df.agg(*aggs)
-    stacked = F.inline(F.array(*[
+    records = F.inline(F.array(*[
         F.struct(F.lit(a).alias("row_var"), F.lit(b).alias("col_var"),
-                 F.col(f"c{k}").alias("corr"))
-        for k, (a, b) in enumerate(pairs)]))
-    return wide.select(stacked)
+                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for a, b in pairs]))
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    stats = df.select(records).groupBy("row_var", "col_var").agg(
+        F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)).alias("corr"))
+    names = df.sparkSession.createDataFrame(pairs, "row_var string, col_var string")
+    return names.join(stats, ["row_var", "col_var"], "left") \
+        .select("row_var", "col_var", F.col("corr").cast("double").alias("corr"))
 
 
 def quartile_stats(long: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:

@@ -1,5 +1,6 @@
 """Feature-table jobs against reference SQL, plus the laws of fill and scaling."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,8 +61,25 @@ def test_describe_and_scalers_on_known_values(spark):
 
 
 def test_constant_column_correlation_is_null(spark):
-    df = spark.createDataFrame([(1.0, 5.0, 2.0), (2.0, 5.0, 4.0), (3.0, 5.0, 7.0)],
-                               "a double, b double, c double")
-    rows = {(r.row_var, r.col_var): r.corr for r in pf.correlations(df, ["a", "b", "c"]).collect()}
+    df = spark.createDataFrame([(1, 1.0, 5.0, 2.0), (2, 2.0, 5.0, 4.0), (3, 3.0, 5.0, 7.0)],
+                               "d int, a double, b double, c double")
+    rows = {(r.row_var, r.col_var): r.corr
+            for r in pf.correlations(df, ["a", "b", "c"]).collect()}
+    assert set(rows) == {("b", "a"), ("c", "a"), ("c", "b")}
     assert rows[("b", "a")] is None and rows[("c", "b")] is None
     assert abs(rows[("c", "a")] - 0.9933992677987828) < 1e-12
+
+
+def test_correlation_uses_rows_where_both_present(spark):
+    df = spark.createDataFrame(
+        [(1, 1.0, 2.0, None), (2, 2.0, 4.1, 1.0), (3, 3.0, None, 2.0), (4, 4.0, 8.3, None),
+         (5, 6.0, 11.0, 3.0)],
+        "d int, a double, b double, c double")
+    rows = {(r.row_var, r.col_var): r.corr
+            for r in pf.correlations(df, ["a", "b", "c"]).collect()}
+    want = {("b", "a"): np.corrcoef([1, 2, 4, 6], [2, 4.1, 8.3, 11])[0, 1],
+            ("c", "a"): np.corrcoef([2, 3, 6], [1, 2, 3])[0, 1],
+            ("c", "b"): 1.0}
+    assert set(rows) == set(want)
+    for pair, value in want.items():
+        assert abs(rows[pair] - value) < 1e-12, pair
