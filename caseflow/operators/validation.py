@@ -37,16 +37,17 @@ def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "p
                        by: Sequence[str] = ()) -> DataFrame:
     """Mean absolute error and R squared per ``by`` group.
 
-    R squared is 1 - SSE / SST; it is null when the labels are constant.
+    Rows missing the label or the prediction are left out. R squared is
+    1 - SSE / SST, with SST from the population variance of the labels; it
+    is null when the labels are constant.
     """
     y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
-    stats = df.groupBy(*by).agg(
+    stats = df.where(y.isNotNull() & p.isNotNull()).groupBy(*by).agg(
         F.avg(F.abs(y - p)).alias("mae"),
         F.sum((y - p) * (y - p)).alias("sse"),
-        F.sum(y * y).alias("syy"), F.sum(y).alias("sy"), F.count(F.lit(1)).alias("n"))
-    sst = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")
-    return stats.select(*by, "mae",
-                        (F.lit(1.0) - F.try_divide(F.col("sse"), sst)).alias("r2"))
+        (F.var_pop(y) * F.count(F.lit(1))).alias("sst"))
+    sst = F.when(F.col("sst") > 0, F.col("sst"))
+    return stats.select(*by, "mae", (F.lit(1.0) - F.col("sse") / sst).alias("r2"))
 
 
 def param_string(params: Mapping[str, object]) -> str:

@@ -155,6 +155,15 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.select("model", "date", "label", "prediction", mae.alias("mae"))
 
 
+
+def model_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out mean absolute error and R squared of each model on the test days.
+
+    The same five models as ``model_comparison``; R squared is the score the
+    grid searches select on, reported here beside the error they are judged by.
+    """
+    return vd.regression_metrics(model_comparison(spark, base_dir), by=["model"])
+
 def _grid(spark: SparkSession, base_dir: str, learner: str, grid: dict, name: str) -> DataFrame:
     """Grid search on the training days, with its two side outputs written.
 

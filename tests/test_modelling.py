@@ -101,3 +101,29 @@ def test_grid_search_ranks_every_candidate(spark):
     assert len(ranked) == 8 and min(r["rank"] for r in ranked) == 1
     assert rg.parse_params("loss=huber;n_rounds=10;rate=0.5") == \
         {"loss": "huber", "n_rounds": 10, "rate": 0.5}
+
+
+def test_regression_metrics_match_brute_force(spark):
+    rng = np.random.default_rng(5)
+    rows = [("a", float(y), float(y + e)) for y, e in zip(rng.normal(10, 3, 30), rng.normal(0, 1, 30))]
+    # A group with constant labels, whose R squared is undefined, and a null prediction.
+    rows += [("flat", 4.0, 5.0), ("flat", 4.0, 3.0), ("flat", 4.0, None)]
+    df = spark.createDataFrame(rows, "model string, label double, prediction double")
+    got = {r.model: (r.mae, r.r2) for r in vd.regression_metrics(df, by=["model"]).collect()}
+    y = np.array([r[1] for r in rows if r[0] == "a"])
+    p = np.array([r[2] for r in rows if r[0] == "a"])
+    assert abs(got["a"][0] - np.mean(np.abs(y - p))) < 1e-9
+    assert abs(got["a"][1] - (1 - np.sum((y - p) ** 2) / np.sum((y - y.mean()) ** 2))) < 1e-9
+    assert got["flat"][0] == 1.0 and got["flat"][1] is None
+
+
+def test_model_metrics_agree_with_comparison(spark, small_dir):
+    comparison = jobs.model_comparison(spark, small_dir).collect()
+    metrics = {r.model: r for r in jobs.model_metrics(spark, small_dir).collect()}
+    assert set(metrics) == {r.model for r in comparison}
+    for model, m in metrics.items():
+        part = [r for r in comparison if r.model == model]
+        y = np.array([r.label for r in part], float)
+        p = np.array([r.prediction for r in part], float)
+        assert abs(m.mae - part[0].mae) < 1e-9
+        assert abs(m.r2 - (1 - np.sum((y - p) ** 2) / np.sum((y - y.mean()) ** 2))) < 1e-9
