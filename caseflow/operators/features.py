@@ -96,12 +96,17 @@ def daily_feature_table(cases: DataFrame, indicators: DataFrame, mobility: DataF
                         start: str, end: str) -> DataFrame:
     """The national daily feature table, one row per indicator day in [start, end].
 
-    Indicator measures, recoveries, deaths, sex and age-band counts and the
-    susceptible pool are zero-filled (null and NaN); the national mobility
-    measures are attached last and stay null on days without a row.
+    A day reported in several differing indicator rows (a revision, or a copy
+    with a measure missing) becomes one row holding, per measure, the largest
+    value reported for that day; nulls are ignored, so a gap in one copy is
+    filled from another. Indicator measures, recoveries, deaths, sex and
+    age-band counts and the susceptible pool are zero-filled (null and NaN);
+    the national mobility measures are attached last and stay null on days
+    without a row.
     """
     spine = indicators.where(
-        F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+        F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))) \
+        .groupBy("date").agg(*[F.max(c).alias(c) for c in ("population", *INDICATOR_MEASURES)])
     counts = case_features(cases, start, end)
     base = spine.join(counts, "date", "left").withColumn(
         "susceptible", remaining(F.col("population"), F.col("total_cases")))

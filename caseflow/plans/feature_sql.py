@@ -37,7 +37,11 @@ _BANDS = """CASE WHEN age >= 100 THEN 'age_100_plus' WHEN age >= 80 THEN 'age_80
 FEATURES_CTE = """,
 ind AS (""" + INDICATORS_TYPED_SQL + """),
 mob AS (""" + MOBILITY_TYPED_SQL + """),
-spine AS (SELECT * FROM ind WHERE date BETWEEN DATE '2020-03-07' AND DATE '2021-02-28'),
+spine AS (SELECT date, max(population) AS population, max(stringency_index) AS stringency_index,
+                 max(total_tests) AS total_tests, max(new_tests) AS new_tests,
+                 max(new_deaths) AS new_deaths, max(total_deaths) AS total_deaths,
+                 max(new_cases) AS new_cases, max(total_cases) AS total_cases
+          FROM ind WHERE date BETWEEN DATE '2020-03-07' AND DATE '2021-02-28' GROUP BY date),
 rec AS (SELECT recovered_on AS date, count(*) AS n FROM cases WHERE recovered_on IS NOT NULL GROUP BY 1),
 dead AS (SELECT died_on AS date, count(*) AS n FROM cases WHERE died_on IS NOT NULL GROUP BY 1),
 diag AS (SELECT diagnosed_on AS date,

@@ -8,6 +8,7 @@ from caseflow.operators import features as ft
 from caseflow.operators import profile as pf
 from caseflow.plans import feature_jobs as jobs
 from caseflow.plans import feature_sql as sql
+from caseflow.plans import geometry_jobs as gj
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -83,3 +84,12 @@ def test_correlation_uses_rows_where_both_present(spark):
     assert set(rows) == set(want)
     for pair, value in want.items():
         assert abs(rows[pair] - value) < 1e-12, pair
+
+
+def test_feature_table_has_one_row_per_day_on_odd_tables(spark, odd_dir):
+    table = jobs.build_feature_table(spark, odd_dir)
+    stats = table.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("date").alias("days"),
+                      F.count(F.when(F.col("date").isNull(), 1)).alias("null_days")).first()
+    assert stats.n == stats.days and stats.null_days == 0
+    points = gj.scaled_days(spark, odd_dir)
+    assert points.count() == points.select("date").distinct().count() == stats.days

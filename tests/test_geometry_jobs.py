@@ -27,6 +27,11 @@ def test_matches_brute_force_sql(spark, small_dir, job, query):
     assert_same_rows(job(spark, small_dir), query, small_dir)
 
 
+@pytest.mark.parametrize("job,query", CASES[:3], ids=[j.__name__ for j, _ in CASES[:3]])
+def test_matches_brute_force_sql_on_odd_rows(spark, odd_dir, job, query):
+    assert_same_rows(job(spark, odd_dir), query, odd_dir)
+
+
 def line_points(spark, xs):
     df = spark.createDataFrame([(i, float(x)) for i, x in enumerate(xs)], "id long, x double")
     return nb.points(df, "id", ["x"], ["x"])
