@@ -112,20 +112,21 @@ def tier_of(col: str, tiers: Sequence[Iterable[str]], other: int) -> Column:
 
 
 def monthly_rates(panel: DataFrame, exclude: Sequence[tuple[int, int]] = (),
-                  digits: int = 4) -> DataFrame:
+                  digits: int = 4, by: Sequence[str] = ()) -> DataFrame:
     """Deaths and recoveries in a month over the cases diagnosed in that month.
 
     Sums skip nulls (0 when all are null); rates are rounded half to even and
-    are null when the month has no cases. A rate can exceed 1.
+    are null when the month has no cases. A rate can exceed 1. With ``by``,
+    one row per key and month; a null key is a group of its own.
     """
     df = panel.withColumns({"year": F.year("date"), "month": F.month("date")})
     for y, m in exclude:
         df = df.where(~((F.col("year") == y) & (F.col("month") == m)))
-    sums = df.groupBy("year", "month").agg(
+    sums = df.groupBy(*by, "year", "month").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
           for c in ("cases", "recoveries", "deaths")])
     return sums.select(
-        "year", "month", "cases", "recoveries", "deaths",
+        *by, "year", "month", "cases", "recoveries", "deaths",
         F.bround(F.try_divide(F.col("deaths"), F.col("cases")), digits).alias("mortality"),
         F.bround(F.try_divide(F.col("recoveries"), F.col("cases")), digits).alias("recovery"),
     )

@@ -118,6 +118,16 @@ def monthly_rates(spark: SparkSession, base_dir: str, end: str = REPORT_END) ->
     return rp.monthly_rates(daily_panel(spark, base_dir, end))
 
 
+def department_monthly_rates(spark: SparkSession, base_dir: str,
+                             end: str = REPORT_END) -> DataFrame:
+    """Monthly mortality and recovery rates per department, from the regional panel.
+
+    Ratios of the month's sums per department, so departments of very
+    different size can be compared month by month.
+    """
+    return rp.monthly_rates(regional_panel(spark, base_dir, end), by=["department"])
+
+
 def geo_status_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the map table (cases per department, municipality and status) as CSV."""
     table = rp.geo_status(clean_cases(spark, base_dir))

@@ -201,6 +201,18 @@ SELECT year, month, cases, recoveries, deaths,
 FROM m
 """
 
+DEPARTMENT_MONTHLY_RATES_SQL = "WITH rp AS (" + REGIONAL_PANEL_SQL + """),
+m AS (SELECT department, CAST(year(date) AS INT) AS year, CAST(month(date) AS INT) AS month,
+             CAST(coalesce(sum(cases), 0) AS BIGINT) AS cases,
+             CAST(coalesce(sum(recoveries), 0) AS BIGINT) AS recoveries,
+             CAST(coalesce(sum(deaths), 0) AS BIGINT) AS deaths
+      FROM rp GROUP BY 1, 2, 3)
+SELECT department, year, month, cases, recoveries, deaths,
+       CASE WHEN cases = 0 THEN NULL ELSE round_even(deaths / cases, 4) END AS mortality,
+       CASE WHEN cases = 0 THEN NULL ELSE round_even(recoveries / cases, 4) END AS recovery
+FROM m
+"""
+
 GEO_STATUS_TABLE_SQL = CLEAN_CASES_SQL + """
 SELECT department, municipality, status,
        CAST(sum(is_active) AS BIGINT) AS active, CAST(sum(is_recovered) AS BIGINT) AS recovered,

@@ -19,6 +19,7 @@ CASES = [
     (jobs.regional_calendar_panel, sql.REGIONAL_CALENDAR_PANEL_SQL),
     (jobs.tier_panel, sql.TIER_PANEL_SQL),
     (jobs.monthly_rates, sql.MONTHLY_RATES_SQL),
+    (jobs.department_monthly_rates, sql.DEPARTMENT_MONTHLY_RATES_SQL),
     (jobs.geo_status_table, sql.GEO_STATUS_TABLE_SQL),
     (jobs.age_sex_pyramid, sql.AGE_SEX_PYRAMID_SQL),
     (jobs.cohort_profile, sql.COHORT_PROFILE_SQL),
