@@ -200,6 +200,26 @@ def boosting_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     return _grid(spark, base_dir, "boosting", BOOSTING_GRID, "boosting_grid_search")
 
 
+
+def grid_search_leaders(spark: SparkSession, base_dir: str, n_top: int = TOP_RANKS) -> DataFrame:
+    """The best-ranked settings of the forest, AdaBoost and boosting searches in one table.
+
+    Each search is the same five-fold contiguous cross-validation as its own
+    job; the rows kept are those whose rank is at most ``n_top``, so ties at
+    the last place are all kept. Returns ``(search, params, mean_score,
+    std_score, rank)``.
+    """
+    train, _ = _train_test(spark, base_dir)
+    folds = vd.contiguous_folds(train, "date", GRID_FOLDS)
+    out = None
+    for learner, grid in (("forest", FOREST_GRID), ("adaboost", ADABOOST_GRID),
+                          ("boosting", BOOSTING_GRID)):
+        ranked = rg.grid_search(folds, SCORES, learner, grid, GRID_FOLDS, SEED)
+        part = vd.top_candidates(ranked, n_top).select(
+            F.lit(learner).alias("search"), "params", "mean_score", "std_score", "rank")
+        out = part if out is None else out.unionByName(part)
+    return out
+
 def regression_study(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tune each model family on the training days and report its held-out error.
 

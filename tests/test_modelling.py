@@ -127,3 +127,17 @@ def test_model_metrics_agree_with_comparison(spark, small_dir):
         p = np.array([r.prediction for r in part], float)
         assert abs(m.mae - part[0].mae) < 1e-9
         assert abs(m.r2 - (1 - np.sum((y - p) ** 2) / np.sum((y - y.mean()) ** 2))) < 1e-9
+
+
+def test_top_candidates_keep_ties(spark):
+    # Made-up fold scores: b and c tie for second place, e is last.
+    scores = spark.createDataFrame(
+        [("a", 0.9), ("a", 0.7), ("b", 0.5), ("b", 0.7), ("c", 0.6), ("c", 0.6),
+         ("d", 0.1), ("d", 0.3), ("e", None), ("e", -1.0)],
+        "params string, score double")
+    ranked = vd.rank_candidates(scores)
+    got = sorted((r.params, r.rank) for r in vd.top_candidates(ranked, 2).collect())
+    assert got == [("a", 1), ("b", 2), ("c", 2)]
+    full = {r.params: r for r in ranked.collect()}
+    assert abs(full["b"].std_score - np.std([0.5, 0.7])) < 1e-12
+    assert full["e"].rank == 5
