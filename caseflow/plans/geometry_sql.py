@@ -2,7 +2,7 @@
 
 Distances are computed between every pair of days (the day table is small
 enough for DuckDB to do so), and clusters come from a recursive closure over
-core-to-core edges, so the reference shares no method with the grid joins
+core-to-core edges, so the SQL shares no method with the grid joins
 and star rounds of the jobs.
 """
 
