@@ -83,3 +83,26 @@ def test_components_match_numpy(spark, small_dir):
     table = jobs.pca_loadings(spark, small_dir)
     sums = table.groupBy("component").agg(F.sum(F.col("loading") ** 2).alias("s")).collect()
     assert all(abs(r.s - 1) < 1e-9 for r in sums) and table.count() == 88
+
+
+def test_approximate_neighbours_are_true_distances(spark, small_dir):
+    days = jobs.scaled_days(spark, small_dir).orderBy("date").collect()
+    X = np.array([[r[f] for f in FEATURES] for r in days], float)
+    index = {r.date: i for i, r in enumerate(days)}
+    full = np.sqrt(((X[:, None, :] - X[None, :, :]) ** 2).sum(-1))
+    np.fill_diagonal(full, np.inf)
+    rows = jobs.approximate_neighbours(spark, small_dir).collect()
+    assert rows
+    by_src = {}
+    for r in rows:
+        i, j = index[r.src], index[r.dst]
+        assert i != j
+        assert abs(r.distance - full[i, j]) < 1e-9
+        assert r.distance <= 2 * jobs.EPS + 1e-9
+        by_src.setdefault(i, []).append(r)
+    for i, part in by_src.items():
+        ranks = sorted(r.rank for r in part)
+        assert ranks == list(range(1, len(part) + 1)) and len(part) <= jobs.NEIGHBOURS
+        ordered = sorted(part, key=lambda r: r.rank)
+        assert all(a.distance <= b.distance for a, b in zip(ordered, ordered[1:]))
+        assert ordered[0].distance >= full[i].min() - 1e-9
