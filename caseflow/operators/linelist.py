@@ -25,6 +25,9 @@ DECEASED, RECOVERED, ACTIVE = "FALLECIDO", "RECUPERADO", "ACTIVO"
 # Event kinds: a diagnosis, a recovery and a death, each counted on its own date column.
 CASES, RECOVERIES, DEATHS = "CASES", "RECOVERIES", "DEATHS"
 
+# Marker row kind that records a key value without counting anything.
+KEY = "KEY"
+
 CLEAN_COLUMNS = ("case_id", "diagnosed_on", "died_on", "recovered_on", "age") + TEXT_COLUMNS + (
     "status", "is_deceased", "is_recovered", "is_active", "one")
 
@@ -67,7 +70,8 @@ def clean_line_list(raw: DataFrame, recodes: Mapping[str, str] | None = None,
     )
 
 
-def lifecycle_events(cases: DataFrame, by: Sequence[str] = (), end: str | None = None) -> DataFrame:
+def lifecycle_events(cases: DataFrame, by: Sequence[str] = (), end: str | None = None,
+                     with_keys: bool = False) -> DataFrame:
     """One row per (case, event kind) with a date: ``(*by, kind, date, v)``.
 
     A diagnosis counts 1 on ``diagnosed_on``; a recovery counts the
@@ -75,21 +79,29 @@ def lifecycle_events(cases: DataFrame, by: Sequence[str] = (), end: str | None =
     ``died_on``. So a case that both recovered and died adds a recovery row
     worth 0. Rows without a date, or after ``end``, are left out.
 
-    The three events come from one scan through ``inline``; the rows are
-    never materialised, they feed the partial aggregate directly.
+    With ``with_keys`` every case also emits one ``KEY`` row with a null
+    date, so that an aggregate of these rows carries, beside the daily
+    counts, one null-dated row for every key value seen in ``cases``.
+
+    The events come from one scan through ``inline``; the rows are never
+    materialised, they feed the partial aggregate directly.
     """
-    events = F.inline(F.array(
+    kinds = [
         F.struct(F.lit(CASES).alias("kind"), F.col("diagnosed_on").alias("date"),
                  F.lit(1).alias("v")),
         F.struct(F.lit(RECOVERIES).alias("kind"), F.col("recovered_on").alias("date"),
                  F.col("is_recovered").alias("v")),
         F.struct(F.lit(DEATHS).alias("kind"), F.col("died_on").alias("date"),
                  F.col("is_deceased").alias("v")),
-    ))
-    out = cases.select(*by, events).where(F.col("date").isNotNull())
+    ]
+    if with_keys:
+        kinds.append(F.struct(F.lit(KEY).alias("kind"), F.lit(None).cast("date").alias("date"),
+                              F.lit(0).alias("v")))
+    dated = F.col("date").isNotNull()
     if end is not None:
-        out = out.where(F.col("date") <= F.lit(end).cast("date"))
-    return out
+        dated = dated & (F.col("date") <= F.lit(end).cast("date"))
+    keep = (dated | (F.col("kind") == KEY)) if with_keys else dated
+    return cases.select(*by, F.inline(F.array(*kinds))).where(keep)
 
 
 def daily_flows(cases: DataFrame, by: Sequence[str] = (), end: str | None = None) -> DataFrame:
@@ -103,17 +115,19 @@ def daily_flows(cases: DataFrame, by: Sequence[str] = (), end: str | None = None
             .agg(F.sum("v").cast("long").alias("n")))
 
 
-def daily_counts(cases: DataFrame, by: Sequence[str] = (), end: str | None = None) -> DataFrame:
+def daily_counts(cases: DataFrame, by: Sequence[str] = (), end: str | None = None,
+                 with_keys: bool = False) -> DataFrame:
     """Wide daily counts per ``(*by, date)`` over every date with any event.
 
     ``cases``, ``recoveries`` and ``deaths`` are null when no case has that
     date in the kind's column, and 0 when cases have it but none counts (a
-    recovery date on a case that died).
+    recovery date on a case that died). With ``with_keys`` there is also one
+    row with a null date (and null counts) per key value seen in ``cases``.
     """
     def kind_sum(kind: str) -> Column:
         return F.sum(F.when(F.col("kind") == kind, F.col("v"))).cast("long")
 
-    return (lifecycle_events(cases, by, end)
+    return (lifecycle_events(cases, by, end, with_keys)
             .groupBy(*by, "date")
             .agg(kind_sum(CASES).alias("cases"),
                  kind_sum(RECOVERIES).alias("recoveries"),

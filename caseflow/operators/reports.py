@@ -90,15 +90,24 @@ def calendar_panel(cases: DataFrame, start: str, end: str, by: Sequence[str] = (
     One row per key value seen in ``cases`` (null included) and day from
     ``start`` to ``end``. The grid is generated per key, not joined, and the
     counts are attached with a null-safe equi-join on (key, day).
+
+    The key values and the counts come out of one aggregate (its null-dated
+    rows are the keys), so the line list is scanned and shuffled once and
+    both branches read the same exchange.
     """
-    counts = daily_counts(cases, by, end).where(F.col("date") >= F.lit(start).cast("date"))
+    both = daily_counts(cases, by, end, with_keys=bool(by))
+    counts = both.where(F.col("date") >= F.lit(start).cast("date")).select(
+        *[F.col(k).alias(f"_count_{k}") for k in by], F.col("date").alias("_count_date"),
+        "cases", "recoveries", "deaths")
     days = calendar(F.lit(start).cast("date"), F.lit(end).cast("date"))
-    keys = cases.select(*by).distinct() if by else cases.sparkSession.range(1).select()
+    keys = both.where(F.col("date").isNull()).select(*by) if by \
+        else cases.sparkSession.range(1).select()
     grid = keys.select(*by, F.explode(days).alias("date"))
-    cond = [grid[k].eqNullSafe(counts[k]) for k in by] + [grid.date == counts.date]
+    cond = [F.col(k).eqNullSafe(F.col(f"_count_{k}")) for k in by] + \
+        [F.col("date") == F.col("_count_date")]
     joined = grid.join(counts, cond, "left")
-    return joined.select(*[grid[k] for k in by], grid.date,
-                         *[F.coalesce(counts[c], F.lit(0)).cast("long").alias(c)
+    return joined.select(*by, "date",
+                         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                            for c in ("cases", "recoveries", "deaths")])
 
 
