@@ -64,20 +64,25 @@ def active_series(cases: DataFrame, end: str, spine: str = "inflow",
 
     ``inflow``: the distinct diagnosis days; events on other days are lost.
     ``calendar``: every day from the earliest diagnosis to ``end``.
+
+    The calendar's first day is read from the daily counts themselves, so
+    the line list is aggregated once and both sides of the join read the
+    same exchange.
     """
     counts = daily_counts(cases, by, end)
     if spine == "inflow":
         days = counts.where(F.col("cases").isNotNull())
     elif spine == "calendar":
-        first = cases.where(F.col("diagnosed_on").isNotNull()).groupBy(*by) \
-            .agg(F.min("diagnosed_on").alias("first_day"))
+        first = counts.where(F.col("cases").isNotNull()).groupBy(*by) \
+            .agg(F.min("date").alias("first_day"))
         grid = first.select(*by, F.explode(calendar(F.col("first_day"),
                                                     F.lit(end).cast("date"))).alias("date"))
-        days = grid.join(counts, [*by, "date"] if not by else
-                         [grid[k].eqNullSafe(counts[k]) for k in by] + [grid.date == counts.date],
-                         "left")
-        if by:
-            days = days.select(*[grid[k] for k in by], grid.date, "cases", "recoveries", "deaths")
+        right = counts.select(*[F.col(k).alias(f"_count_{k}") for k in by],
+                              F.col("date").alias("_count_date"),
+                              "cases", "recoveries", "deaths")
+        cond = [F.col(k).eqNullSafe(F.col(f"_count_{k}")) for k in by] + \
+            [F.col("date") == F.col("_count_date")]
+        days = grid.join(right, cond, "left").select(*by, "date", "cases", "recoveries", "deaths")
     else:
         raise ValueError(f"unknown spine {spine!r}")
     net = net_inflow(F.col("cases"), F.col("recoveries"), F.col("deaths"))
