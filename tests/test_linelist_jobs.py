@@ -1,7 +1,12 @@
 """Line-list jobs against reference SQL over the small and the odd tables."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
+from caseflow.operators import linelist as ll
+from caseflow.operators import reports as rp
 from caseflow.plans import linelist_jobs as jobs
 from caseflow.plans import linelist_sql as sql
 from tests.conftest import assert_same_rows
@@ -38,3 +43,24 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, job, query):
 @pytest.mark.parametrize("job,query", CASES[:4], ids=[j.__name__ for j, _ in CASES[:4]])
 def test_matches_sql_on_small_scale(spark, small_dir, job, query):
     assert_same_rows(job(spark, small_dir), query, small_dir)
+
+
+def test_calendar_panel_keeps_every_department_seen(spark):
+    d = dt.date
+    # Made-up cases: A has events, B only a case without dates, C only a case
+    # after the end, and one case has no department.
+    rows = [(1, "A", d(2020, 3, 2), None, None), (2, "A", d(2020, 3, 3), d(2020, 3, 4), None),
+            (3, "B", None, None, None), (4, "C", d(2020, 3, 9), None, None),
+            (5, None, d(2020, 3, 3), None, d(2020, 3, 4))]
+    raw = spark.createDataFrame(rows, "case_id long, department string, diagnosed_on date, "
+                                      "recovered_on date, died_on date")
+    raw = raw.select("*", F.lit(40).alias("age"), *[F.lit(None).cast("string").alias(c) for c in
+                                                     ll.TEXT_COLUMNS if c != "department"])
+    cases = ll.clean_line_list(raw)
+    got = {(r.department, r.date): (r.cases, r.recoveries, r.deaths)
+           for r in rp.calendar_panel(cases, "2020-03-02", "2020-03-05", ["department"]).collect()}
+    days = [d(2020, 3, i) for i in range(2, 6)]
+    assert set(got) == {(k, day) for k in ("A", "B", "C", None) for day in days}
+    assert got[("A", d(2020, 3, 2))] == (1, 0, 0) and got[("A", d(2020, 3, 4))] == (0, 1, 0)
+    assert got[(None, d(2020, 3, 4))] == (0, 0, 1)
+    assert all(got[("B", day)] == (0, 0, 0) and got[("C", day)] == (0, 0, 0) for day in days)
