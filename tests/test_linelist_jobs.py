@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +66,37 @@ def test_calendar_panel_keeps_every_department_seen(spark):
     assert got[("A", d(2020, 3, 2))] == (1, 0, 0) and got[("A", d(2020, 3, 4))] == (0, 1, 0)
     assert got[(None, d(2020, 3, 4))] == (0, 0, 1)
     assert all(got[("B", day)] == (0, 0, 0) and got[("C", day)] == (0, 0, 0) for day in days)
+
+
+def test_flows_whole_under_a_hot_department(spark):
+    # Made-up line list: department HOT holds about 40% of the cases, and a
+    # fifth of all rows are exact repeats that must count once.
+    rng = np.random.default_rng(11)
+    n = 20000
+    base = dt.date(2020, 3, 1)
+    depts = np.where(rng.random(n) < 0.4, "HOT", rng.choice(["A", "B", "C", "D", "E"], n))
+    diag = [base + dt.timedelta(days=int(x)) for x in rng.integers(0, 60, n)]
+    rec = [dd + dt.timedelta(days=14) if r < 0.7 else None for dd, r in zip(diag, rng.random(n))]
+    died = [dd + dt.timedelta(days=9) if r < 0.05 else None for dd, r in zip(diag, rng.random(n))]
+    pdf = pd.DataFrame({"case_id": np.arange(n), "department": depts, "diagnosed_on": diag,
+                        "recovered_on": rec, "died_on": died})
+    pdf = pd.concat([pdf, pdf.sample(frac=0.2, random_state=1)], ignore_index=True)
+    raw = spark.createDataFrame(pdf, "case_id long, department string, diagnosed_on date, "
+                                     "recovered_on date, died_on date").repartition(16)
+    raw = raw.select("*", F.lit(30).alias("age"), *[F.lit(None).cast("string").alias(c) for c in
+                                                    ll.TEXT_COLUMNS if c != "department"])
+    got = {(r.department, r.kind, r.date): r.n
+           for r in ll.daily_flows(ll.clean_line_list(raw), ["department"]).collect()}
+    once = pdf.drop_duplicates()
+    want = {}
+    for _, r in once.iterrows():
+        key = (r.department, "CASES", r.diagnosed_on)
+        want[key] = want.get(key, 0) + 1
+        if r.recovered_on is not None and not pd.isna(r.recovered_on):
+            key = (r.department, "RECOVERIES", r.recovered_on)
+            want[key] = want.get(key, 0) + (0 if (r.died_on is not None and not pd.isna(r.died_on)) else 1)
+        if r.died_on is not None and not pd.isna(r.died_on):
+            key = (r.department, "DEATHS", r.died_on)
+            want[key] = want.get(key, 0) + 1
+    assert got == want
+    assert sum(v for (dep, kind, _), v in got.items() if kind == "CASES") == n
