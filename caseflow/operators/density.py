@@ -1,13 +1,9 @@
-"""Density clustering (DBSCAN) as joins, aggregates and an iterative
-connected-components job.
+"""Density clustering (DBSCAN) as joins, aggregates and connected components.
 
 Core points come from the degree of each point in the radius join. Clusters
-are the connected components of core-to-core edges, found with alternating
-large-star and small-star rounds (Kiveris et al., 2014), which need a
-logarithmic number of rounds; each round is a few grouped aggregates and the
-edge set is checkpointed between rounds. A cluster is named by its smallest
-core id and a border point takes the smallest adjacent cluster, so labels do
-not depend on row order or partitioning.
+are the connected components of core-to-core edges. A cluster is named by its
+smallest core id and a border point takes the smallest adjacent cluster, so
+labels do not depend on row order or partitioning.
 """
 
 from __future__ import annotations
@@ -17,46 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseflow.operators.components import connected_components
 from caseflow.operators.neighbours import radius_pairs
-from caseflow.runtime import checkpoint_dir
 
 NOISE = -1
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")) \
-        .where(F.col("a") != F.col("b")).distinct()
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(node, component)`` for every node on an edge; component = smallest node id.
-
-    ``edges`` has long columns ``a`` and ``b``; direction is ignored.
-    """
-    checkpoint_dir(edges.sparkSession)
-    current = _undirected(edges).checkpoint()
-    for _ in range(max_rounds):
-        # Large star: link every larger neighbour of u to the smallest node around u.
-        both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        large = both.join(low, "a").where(F.col("b") > F.col("a")) \
-            .select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = _undirected(large)
-        # Small star: link u and its smaller neighbours to the smallest of them.
-        low2 = large.groupBy(F.col("b").alias("u")).agg(F.min("a").alias("m"))
-        small = large.join(low2, large.b == low2.u) \
-            .select(F.col("a"), F.col("m").alias("b")) \
-            .unionByName(low2.select(F.col("u").alias("a"), F.col("m").alias("b")))
-        nxt = _undirected(small).checkpoint()
-        if nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty():
-            current = nxt
-            break
-        current = nxt
-    both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return both.groupBy(F.col("a").alias("node")).agg(
-        F.least(F.min("b"), F.first("a")).alias("component"))
-
-
 def dbscan_from_edges(ids: DataFrame, edges: DataFrame, min_points: int,
                       group: Sequence[str] = ()) -> DataFrame:
     """Cluster labels from the within-radius edges of each ``group``.

@@ -12,7 +12,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "caseflow.output.dir"
+OUTPUT_DIR_CONF = "spark.caseflow.output.dir"
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -53,7 +53,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="caseflow-checkpoint-")
@@ -65,7 +65,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession) -> str:
     """Folder for the tables that jobs write.
 
-    ``caseflow.output.dir`` when set, else a sub-folder of the checkpoint
+    ``spark.caseflow.output.dir`` when set, else a sub-folder of the checkpoint
     folder, which is shared by construction.
     """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
