@@ -28,7 +28,7 @@ def spark():
         conf={"spark.sql.shuffle.partitions": "8",
               "spark.driver.memory": "8g",
               "spark.checkpoint.dir": f"{scratch}/checkpoints",
-              "caseflow.output.dir": f"{scratch}/output"})
+              "spark.caseflow.output.dir": f"{scratch}/output"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
