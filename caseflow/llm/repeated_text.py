@@ -226,11 +226,12 @@ def _removed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _ranges(rows: pd.DataFrame) -> pd.DataFrame:
-    settled = rows["bytes"].isna()
+    rows = rows.sort_values(["place", "tie", "start"])
+    settled = rows["bytes"].isna() | rows.duplicated("bytes")
     done = rows[settled]
     result = [pd.DataFrame({"place": done["place"], "tie": done["tie"], "start": done["start"],
                             "end": done["start"] + done["n"] + PASSAGE_BYTES - 1})]
-    rows = rows[~settled].sort_values(["place", "tie", "start"])
+    rows = rows[~settled]
     if len(rows):
         n = rows["n"].to_numpy()
         sizes = n + PASSAGE_BYTES - 1
