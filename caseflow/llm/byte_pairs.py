@@ -19,18 +19,19 @@ import heapq
 import json
 import unicodedata
 from collections.abc import Iterable, Iterator
+from hashlib import sha256
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.llm.tables import read_text_table, tokenizer_file
 
 WORD_END = "</w>"
 NEVER = 1 << 40
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 ENCODED_TOGETHER = 200
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
@@ -63,7 +64,11 @@ class WordPairCodec:
         self.special_pattern = regex.compile(
             "(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.letters = {i: c for i, c in enumerate(byte_letters())}
-        self.longest = max(map(len, self.ids))
+        #: By its first two letters, the length of the longest token.
+        self.reach: dict[str, int] = {}
+        for token in self.ids:
+            letters = token.removesuffix(WORD_END)
+            self.reach[letters[:2]] = max(self.reach.get(letters[:2], 1), len(letters))
         self.ranks: dict[tuple[int, int], tuple[int, int]] = {}
         size = max(self.ids.values()) + 1
         left, right = np.full(size, -1), np.full(size, -1)
@@ -109,19 +114,36 @@ class WordPairCodec:
     def guess(self, word: str) -> list[int]:
         """The longest token at each place; ``word`` is in byte letters, without its end mark."""
         tokens, at, size = [], 0, len(word)
-        get = self.ids.get
+        get, reach = self.ids.get, self.reach.get
         while at < size:
-            for end in range(min(size, at + self.longest), at, -1):
-                token = get(word[at:] + WORD_END if end == size else word[at:end])
-                if token is not None:
-                    break
+            end = at + reach(word[at:at + 2], 1)
+            token = get(word[at:] + WORD_END) if end >= size else None
+            end = min(end, size - 1) if token is None else size
+            while token is None:
+                token = get(word[at:end])
+                end -= token is None
             tokens.append(token)
             at = end
         return tokens
 
     def merge(self, word: str) -> list[int]:
-        """The exact encoding: apply the earliest merge, leftmost first, until none is left."""
-        tokens: list[int | None] = [self.ids[c] for c in word[:-1]] + [self.ids[word[-1] + WORD_END]]
+        """The exact encoding of a word: apply the earliest merge, leftmost first, to the end."""
+        tokens = [*map(self.ids.__getitem__, word[:-1]), self.ids[word[-1] + WORD_END]]
+        return self._merge_few(tokens) if len(tokens) <= 40 else self._merge_many(tokens)
+
+    def _merge_few(self, tokens: list[int]) -> list[int]:
+        get, none = self.ranks.get, repeat((NEVER, -1))
+        while len(tokens) > 1:
+            found = list(map(get, zip(tokens, tokens[1:]), none))
+            first = min(found)
+            if first[0] == NEVER:
+                break
+            i = found.index(first)
+            tokens[i:i + 2] = first[1:]
+        return tokens
+
+    def _merge_many(self, tokens: list[int | None]) -> list[int]:
+        """The same with a queue, for words so long that looking at all pairs again is slow."""
         after = list(range(1, len(tokens) + 1))
         before = list(range(-1, len(tokens) - 1))
         ranks = self.ranks
@@ -147,28 +169,18 @@ class WordPairCodec:
         """Whether merging a token's own letters gives the token back."""
         if token not in self.sound:
             text = self.tokens[token]
-            whole = text.endswith(WORD_END)
             letters = text.removesuffix(WORD_END)
-            self.sound[token] = self.merge(letters) == [token] if whole \
-                else len(letters) == 1 or self._inner(letters) == [token]
+            start = [self.ids[c] for c in letters]
+            if text != letters:
+                start[-1] = self.ids[letters[-1] + WORD_END]
+            self.sound[token] = self._merge_few(start) == [token]
         return self.sound[token]
 
-    def _inner(self, letters: str) -> list[int]:
-        """Merge letters that do not end a word."""
-        tokens = [self.ids[c] for c in letters]
-        while True:
-            ranked = [(self.ranks[p], i) for i, p in enumerate(zip(tokens, tokens[1:]))
-                      if p in self.ranks]
-            if not ranked:
-                return tokens
-            (_, token), i = min(ranked)
-            tokens[i:i + 2] = [token]
-
     def learn(self, words: list[str]) -> None:
         """Encode new words and remember them."""
         spelled = [w.encode().decode("latin-1").translate(self.letters) for w in words]
         guesses = [self.guess(w) for w in spelled]
-        flat = np.concatenate([np.array(g) for g in guesses])
+        flat = np.fromiter(chain.from_iterable(guesses), np.int64)
         owner = np.repeat(np.arange(len(words)), [len(g) for g in guesses])
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         pairs, which = np.unique(flat[inner] << 32 | flat[inner + 1], return_inverse=True)
@@ -214,42 +226,67 @@ class WordPairCodec:
         return " ".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
-def encode_text(text: Column, definition: str) -> Column:
-    """Token ids of each text as ``array<int>``; empty for null and empty texts."""
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def read_definition(path: str) -> str:
+    """The JSON of a tokenizer."""
+    with open(path, encoding="utf-8") as file:
+        return file.read()
+
+
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows in small groups, so that a task never holds the tokens of a whole batch."""
+    for batch in batches:
+        for start in range(0, len(batch), ENCODED_TOGETHER):
+            yield batch.iloc[start:start + ENCODED_TOGETHER]
+
+
+def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``doc_id`` and ``input_ids`` of every row; null and empty texts have no tokens."""
+    definition = read_definition(tokenizer_path)
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = WordPairCodec(definition)
-        for texts in batches:
-            rows = texts.tolist()
-            yield pd.Series([ids for i in range(0, len(rows), ENCODED_TOGETHER)
-                             for ids in codec.encode(rows[i:i + ENCODED_TOGETHER])], dtype=object)
-    return F.pandas_udf(encode, "array<int>")(text)
+        for part in _parts(batches):
+            yield pd.DataFrame({"doc_id": part["doc_id"].array,
+                                "input_ids": codec.encode(part["text"])})
+    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, input_ids array<int>")
 
 
-def decode_tokens(ids: Column, definition: str) -> Column:
-    """The text that token ids stand for."""
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``doc_id`` and ``text`` of rows with ``input_ids``; no ids give an empty text."""
+    definition = read_definition(tokenizer_path)
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = WordPairCodec(definition)
-        for rows in batches:
-            yield pd.Series([codec.decode(r) for r in rows], dtype=object)
-    return F.pandas_udf(decode, "string")(ids)
+        for part in _parts(batches):
+            yield pd.DataFrame({"doc_id": part["doc_id"].array, "text": [
+                "" if ids is None else codec.decode(ids) for ids in part["input_ids"]]})
+    return encoded.select("doc_id", "input_ids").mapInPandas(decode, "doc_id long, text string")
 
 
-def read_definition(path: str) -> str:
-    with open(path, encoding="utf-8") as file:
-        return file.read()
+def round_trips(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of each text, encoded and decoded again.
 
+    Digests of the ids, written out with blanks between them, and of the
+    decoded text are enough to compare two encoders over a large corpus.
+    """
+    definition = read_definition(tokenizer_path)
 
-def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc_id`` and ``input_ids`` of every row of ``docs``, repeated rows included."""
-    return docs.select("doc_id", encode_text(F.col("text"), read_definition(tokenizer_path))
-                       .alias("input_ids"))
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codec = WordPairCodec(definition)
+        numerals = {i: str(i) for i in codec.tokens}
+        for part in _parts(batches):
+            encoded = codec.encode(part["text"])
+            yield pd.DataFrame({
+                "doc_id": part["doc_id"].array, "n_tokens": [len(ids) for ids in encoded],
+                "ids_sha256": [sha256(" ".join(map(numerals.__getitem__, ids.tolist())).encode())
+                               .hexdigest() for ids in encoded],
+                "decoded_sha256": [sha256(codec.decode(ids).encode()).hexdigest()
+                                   for ids in encoded]})
+    return docs.select("doc_id", "text").mapInPandas(
+        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Encode and decode every document; digests stand for the ids and the decoded text."""
-    path = tokenizer_file("word_bpe_49k.json")
-    encoded = encode_documents(read_text_table(spark, base_dir, "documents"), path)
-    return encoded.withColumn("decoded", decode_tokens(F.col("input_ids"), read_definition(path))) \
-        .select("doc_id", F.size("input_ids").cast("long").alias("n_tokens"),
-                F.sha2(F.array_join(F.col("input_ids").cast("array<string>"), " "), 256)
-                .alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    """Encode and decode every document in the lower-case word vocabulary."""
+    return round_trips(read_text_table(spark, base_dir, "documents"),
+                       tokenizer_file("word_bpe_49k.json"))
