@@ -47,7 +47,7 @@ def build_feature_table(spark: SparkSession, base_dir: str, start: str = FEATURE
 def daily_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the national daily feature table and write it as CSV with a header."""
     table = build_feature_table(spark, base_dir)
-    return tables.write_and_reload_delimited(table, tables.job_output_path(spark, "daily_features"))
+    return tables.write_and_reload_delimited(table, tables.job_output_path(spark, base_dir, "daily_features"))
 
 
 def forward_filled(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ N_PAST, HORIZON, LONG_HORIZON = 3, 30, 75
 ROUNDS, SEED = 100, 0
 OVERLAY_START = "2020-06-01"
 VALIDATION_SHARE = 0.2
-ONNX_MODEL_CONF = "caseflow.forecast.onnx_model"
+ONNX_MODEL_CONF = "spark.caseflow.forecast.onnx_model"
 
 
 def series_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,7 +133,20 @@ def series_forecast_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refit on all days and write 75-day forecasts per series as CSV."""
     samples, model = _export_parts(spark, base_dir)
     out = _forecasts(samples, model, LONG_HORIZON)
-    return tables.write_and_reload_delimited(out, tables.job_output_path(spark, "series_forecast"))
+    return tables.write_and_reload_delimited(out, tables.job_output_path(spark, base_dir, "series_forecast"))
+
+
+def forecast_error(spark: SparkSession, base_dir: str, start: str = "2021-03-16",
+                   end: str = "2021-05-29") -> DataFrame:
+    """Mean absolute error of each series' published forecast against the figures known since.
+
+    A forecast counts if the same series has a figure for the same day.
+    """
+    known = tables.read_series_actuals(spark, base_dir).where(
+        F.col("value").isNotNull() & F.col("date").between(F.lit(start).cast("date"),
+                                                           F.lit(end).cast("date")))
+    return series_forecast_export(spark, base_dir).join(known, [KEY, "date"]).groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("n_days"), F.avg(F.abs(F.col("forecast") - F.col("value"))).alias("mae"))
 
 
 def forecast_overlay(spark: SparkSession, base_dir: str, start: str = OVERLAY_START) -> DataFrame:
@@ -156,7 +169,7 @@ def forecast_overlay(spark: SparkSession, base_dir: str, start: str = OVERLAY_ST
 def external_model_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every series' latest and historical windows with a caller's sequence model.
 
-    The model is an ONNX file named by ``caseflow.forecast.onnx_model``,
+    The model is an ONNX file named by ``spark.caseflow.forecast.onnx_model``,
     taking standardised windows of shape (3, 6) and returning the
     standardised target 30 days ahead. Without one, the persistence model
     (the window's last target value) stands in. Predictions are returned in

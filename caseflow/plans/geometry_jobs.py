@@ -34,12 +34,13 @@ def scaled_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """``date``, ``id`` (0-based date rank), ``new_cases`` and the 22 robust-scaled features.
 
     The rank is a window over the day table, whose size is set by the
-    calendar; it is materialised once so that every consumer sees the same ids.
+    calendar. The day table is materialised before its quartiles are taken, so
+    the line list is processed once, and again with the ids for all consumers.
     """
-    table = model_features(spark, base_dir)
+    checkpoint_dir(spark)
+    table = model_features(spark, base_dir).checkpoint()
     scaled = pf.robust_scale_wide(table, ["date", "new_cases"], FEATURES)
     ranked = scaled.withColumn("id", (F.row_number().over(Window.orderBy("date")) - 1).cast("long"))
-    checkpoint_dir(spark)
     return ranked.select("date", "id", "new_cases", *FEATURES).checkpoint()
 
 
@@ -69,7 +70,7 @@ def component_scores_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the dated component scores as CSV with a header."""
     scores = component_scores(spark, base_dir)
     return tables.write_and_reload_delimited(
-        scores, tables.job_output_path(spark, "component_scores"))
+        scores, tables.job_output_path(spark, base_dir, "component_scores"))
 
 
 def pca_loadings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -181,3 +182,9 @@ def approximate_neighbours(spark: SparkSession, base_dir: str, k: int = NEIGHBOU
     w = Window.partitionBy("src").orderBy("distance", "dst")
     return pairs.withColumn("rank", F.row_number().over(w).cast("int")) \
         .where(F.col("rank") <= k).select("src", "rank", "dst", "distance")
+
+
+def component_scatter_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points of the annotated component plot: two scores and the day of the month per date."""
+    return component_scores_export(spark, base_dir).select(
+        "date", "pc_1", "pc_2", F.substring(F.date_format("date", "dd/MM/yyyy"), 1, 2).alias("label"))

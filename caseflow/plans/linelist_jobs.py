@@ -49,7 +49,7 @@ def line_list_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     Returns the written table.
     """
     cases = clean_cases(spark, base_dir)
-    path = tables.job_output_path(spark, "cases")
+    path = tables.job_output_path(spark, base_dir, "cases")
     return tables.write_and_reload_parquet(cases, path)
 
 
@@ -131,7 +131,7 @@ def department_monthly_rates(spark: SparkSession, base_dir: str,
 def geo_status_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the map table (cases per department, municipality and status) as CSV."""
     table = rp.geo_status(clean_cases(spark, base_dir))
-    return tables.write_and_reload_delimited(table, tables.job_output_path(spark, "geo_status"))
+    return tables.write_and_reload_delimited(table, tables.job_output_path(spark, base_dir, "geo_status"))
 
 
 def age_sex_pyramid(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -176,12 +176,12 @@ def _grid(spark: SparkSession, base_dir: str, learner: str, grid: dict, name: st
     checkpoint_dir(spark)
     ranked = ranked.checkpoint()
     tables.write_delimited(vd.top_candidates(ranked, TOP_RANKS),
-                           tables.job_output_path(spark, f"{name}_top"))
+                           tables.job_output_path(spark, base_dir, f"{name}_top"))
     best = ranked.orderBy("rank", "params").first()
     if best is not None:
         params = rg.parse_params(best["params"])
         refit = _scored(rg.grouped_fit_predict(train, test, SCORES, learner, params, SEED), test)
-        tables.write_delimited(refit, tables.job_output_path(spark, f"{name}_best"))
+        tables.write_delimited(refit, tables.job_output_path(spark, base_dir, f"{name}_best"))
     return ranked.select("params", "mean_score", "std_score", "rank")
 
 

@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
@@ -29,7 +31,8 @@ def build_session(master: str | None = None, app_name: str = "caseflow",
     """Create or reuse a session with the settings the library relies on.
 
     Dates are computed in UTC, AQE re-plans joins and coalesces small shuffle
-    partitions at run time, and Arrow carries data to the few Python steps.
+    partitions at run time, and Arrow carries data to the few Python steps. Streams keep their state in
+    RocksDB, outside the heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:

@@ -83,3 +83,9 @@ CLEAN_CASES = T.StructType([
     T.StructField("is_active", T.IntegerType()),
     T.StructField("one", T.IntegerType()),
 ])
+
+SERIES_ACTUALS = T.StructType([
+    T.StructField("series_key", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("value", T.LongType()),
+])

@@ -7,6 +7,8 @@ position from the schema.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -60,9 +62,14 @@ def write_and_reload_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def job_output_path(spark: SparkSession, name: str) -> str:
-    """Location of the table a job named ``name`` writes."""
-    return f"{output_dir(spark)}/{name}"
+def job_output_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Location of the table a job named ``name`` writes for the inputs in ``base_dir``.
+
+    Each input folder has outputs of its own: running a job again replaces its
+    table, and running it on other inputs leaves that table alone.
+    """
+    inputs = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{output_dir(spark)}/{inputs}/{name}"
 
 
 def read_case_reports(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,3 +90,8 @@ def read_mobility(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_series_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """The text export of daily series used for forecasting."""
     return read_table(spark, table_path(base_dir, "series_export"), schemas.SERIES_EXPORT)
+
+
+def read_series_actuals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily figures per series that became known after the export."""
+    return read_table(spark, table_path(base_dir, "series_actuals"), schemas.SERIES_ACTUALS)

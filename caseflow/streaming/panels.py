@@ -1,10 +1,9 @@
 """Structured Streaming versions of the daily panel and the department
 status counts.
 
-The line list arrives as files in load order. Exact repeated rows are
-dropped with streaming de-duplication keyed on every column; the load
-timestamp is one of those columns and carries a watermark, so the
-de-duplication state only holds rows younger than the watermark delay. Counts
+The stream reads the line list's own files. Exact repeated rows are dropped
+however far apart they arrive: there is no watermark, since one would discard
+late reports too, and the rows seen so far stay in the state store. Counts
 per (day, event kind) or per (department, status) are kept as streaming
 aggregate state, whose size is set by the calendar and the departments, not
 by the number of rows; a late report simply updates its day's counts.
@@ -26,34 +25,16 @@ from caseflow.plans.linelist_jobs import DISTRICT_RECODES, REPORT_END
 from caseflow.runtime import checkpoint_dir
 from caseflow.sources import schemas, tables
 
-DEDUPE_DELAY = "7 days"
 
+def _stream(spark: SparkSession, path: str, files_per_batch: int = 100) -> DataFrame:
+    """Rows of the line list's files as they arrive, each distinct row once.
 
-def replay_in_load_order(raw: DataFrame, folder: str, batches: int = 8) -> None:
-    """Write a table as ``batches`` files of consecutive load-time ranges, oldest first.
-
-    The range bounds come from approximate quantiles of the load time (a few
-    numbers); each range is written by its own job, so the files' order on
-    disk follows the load order and a file stream reads them in that order.
+    ``path`` is a folder of files or a single file. File streams take the latter
+    only as a pattern, here one that matches nothing but the path itself.
     """
-    bounds = raw.select(F.col("loaded_at").cast("double").alias("ts")).approxQuantile(
-        "ts", [i / batches for i in range(1, batches)], 1e-4)
-    edges = [None, *bounds, None]
-    ts = F.col("loaded_at").cast("double")
-    for i in range(batches):
-        lo, hi = edges[i], edges[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (ts > F.lit(lo))
-        if hi is not None:
-            cond = cond & (ts <= F.lit(hi))
-        raw.where(cond).write.mode("append").parquet(folder)
-
-
-def _stream(spark: SparkSession, folder: str) -> DataFrame:
-    stream = spark.readStream.schema(schemas.CASE_REPORTS).option("maxFilesPerTrigger", 1) \
-        .parquet(folder)
-    return stream.withWatermark("loaded_at", DEDUPE_DELAY).dropDuplicates()
+    path = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schemas.CASE_REPORTS) \
+        .option("maxFilesPerTrigger", files_per_batch).parquet(path).dropDuplicates()
 
 
 def _run_complete(agg: DataFrame, sink: str, chk: str) -> None:
@@ -69,10 +50,10 @@ def _scratch(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/stream-{name}-{uuid.uuid4().hex}"
 
 
-def stream_daily_flows(spark: SparkSession, folder: str, end: str, work: str,
+def stream_daily_flows(spark: SparkSession, path: str, end: str, work: str,
                        recodes=None) -> DataFrame:
-    """Run the line-list stream in ``folder`` to its end and return the flow counts."""
-    cases = ll.clean_line_list(_stream(spark, folder), recodes, dedupe=False)
+    """Run the line-list stream at ``path`` to its end and return the flow counts."""
+    cases = ll.clean_line_list(_stream(spark, path), recodes, dedupe=False)
     flows = ll.lifecycle_events(cases, end=end).groupBy("date", "kind") \
         .agg(F.sum("v").cast("long").alias("n"))
     _run_complete(flows, f"{work}/flows", f"{work}/checkpoint")
@@ -91,18 +72,17 @@ def panel_from_flows(flows: DataFrame) -> DataFrame:
 
 
 def streaming_daily_panel(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replay the line list in load order through the streaming panel; return the final panel."""
-    work = _scratch(spark, "daily-panel")
-    replay_in_load_order(tables.read_case_reports(spark, base_dir), f"{work}/input")
-    flows = stream_daily_flows(spark, f"{work}/input", REPORT_END, work, DISTRICT_RECODES)
+    """Run the line list's files through the streaming panel; return the final panel."""
+    flows = stream_daily_flows(spark, tables.table_path(base_dir, "case_reports"), REPORT_END,
+                               _scratch(spark, "daily-panel"), DISTRICT_RECODES)
     return panel_from_flows(flows)
 
 
 def streaming_department_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replay the line list through streaming counts per department and status."""
+    """Run the line list's files through streaming counts per department and status."""
     work = _scratch(spark, "department-status")
-    replay_in_load_order(tables.read_case_reports(spark, base_dir), f"{work}/input")
-    cases = ll.clean_line_list(_stream(spark, f"{work}/input"), DISTRICT_RECODES, dedupe=False)
+    stream = _stream(spark, tables.table_path(base_dir, "case_reports"))
+    cases = ll.clean_line_list(stream, DISTRICT_RECODES, dedupe=False)
     counts = cases.groupBy("department", "status").agg(F.count(F.lit(1)).alias("n"))
     _run_complete(counts, f"{work}/counts", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/counts").select("department", "status", "n")
