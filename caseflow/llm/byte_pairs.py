@@ -31,7 +31,7 @@ from caseflow.llm.tables import read_text_table, tokenizer_file
 
 WORD_END = "</w>"
 NEVER = 1 << 40
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 ENCODED_TOGETHER = 200
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")

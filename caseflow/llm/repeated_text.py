@@ -30,7 +30,7 @@ from caseflow.llm.tables import read_text_table
 PASSAGE_BYTES = 100
 ANCHOR_BYTES = 32
 COMMON_ANCHOR = 20_000
-TOGETHER_BYTES = 1 << 21
+TOGETHER_BYTES = 1 << 20
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 LETTERS = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
