@@ -27,7 +27,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.llm.tables import read_text_table, tokenizer_file
+from caseflow.llm.tables import in_small_batches, read_text_table, tokenizer_file
 
 WORD_END = "</w>"
 NEVER = 1 << 40
@@ -248,7 +248,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         for part in _parts(batches):
             yield pd.DataFrame({"doc_id": part["doc_id"].array,
                                 "input_ids": codec.encode(part["text"])})
-    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, input_ids array<int>")
+    return in_small_batches(docs).select("doc_id", "text") \
+        .mapInPandas(encode, "doc_id long, input_ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -260,7 +261,8 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         for part in _parts(batches):
             yield pd.DataFrame({"doc_id": part["doc_id"].array, "text": [
                 "" if ids is None else codec.decode(ids) for ids in part["input_ids"]]})
-    return encoded.select("doc_id", "input_ids").mapInPandas(decode, "doc_id long, text string")
+    return in_small_batches(encoded).select("doc_id", "input_ids") \
+        .mapInPandas(decode, "doc_id long, text string")
 
 
 def round_trips(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -282,7 +284,7 @@ def round_trips(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                                .hexdigest() for ids in encoded],
                 "decoded_sha256": [sha256(codec.decode(ids).encode()).hexdigest()
                                    for ids in encoded]})
-    return docs.select("doc_id", "text").mapInPandas(
+    return in_small_batches(docs).select("doc_id", "text").mapInPandas(
         digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm.tables import read_text_table
+from caseflow.llm.tables import in_small_batches, read_text_table
 from caseflow.llm.toxicity import split_words
 
 TILE_WORDS = 5
@@ -153,6 +153,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     ``TILE_WORDS`` words, null ones too, are never found. Repeated documents
     and items are reported each on their own.
     """
+    docs = in_small_batches(docs)
     parts = [docs.select("doc_id", F.explode(_leaks(block, coverage)("text")).alias("leak"))
              .select("doc_id", "leak.*") for block in benchmark_blocks(benchmark)]
     result = parts[0]
@@ -163,6 +164,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """The rows of ``docs`` that give no benchmark item away."""
+    docs = in_small_batches(docs)
     for block in benchmark_blocks(benchmark):
         docs = docs.where(F.size(_leaks(block, coverage)(docs["text"])) == 0)
     return docs

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm.tables import read_text_table, written
+from caseflow.llm.tables import in_small_batches, read_text_table, written
 from caseflow.operators.components import connected_components
 
 SHARD_ROWS = 20_000
@@ -178,8 +178,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
         values = [fingerprint(t, shingle_words) for t in texts]
         return pd.Series(np.array(values, dtype=np.uint64).view(np.int64))
 
-    prints = written(docs.select("doc_id", F.pandas_udf(marks, "long")("text").alias("fp")),
-                     "fingerprints")
+    prints = written(in_small_batches(docs).select(
+        "doc_id", F.pandas_udf(marks, "long")("text").alias("fp")), "fingerprints")
     first = written(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-prints")
     linked = link_fingerprints(first.select("fp"), max_bits)
     named = first.join(linked, first.fp == linked.node, "left") \

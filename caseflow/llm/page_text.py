@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.llm.boosted_trees import BoostedTrees, fit
-from caseflow.llm.tables import read_text_table
+from caseflow.llm.tables import in_small_batches, read_text_table
 
 TAG = re.compile(r"<!--.*?-->|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
                  re.S)
@@ -236,7 +236,8 @@ def main_text(source: Column, model: BoostedTrees) -> Column:
 
 def extract_pages(pages: DataFrame, model: BoostedTrees) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages``."""
-    return pages.select("page_id", "url", main_text(F.col("html"), model).alias("text")) \
+    return in_small_batches(pages) \
+        .select("page_id", "url", main_text(F.col("html"), model).alias("text")) \
         .withColumn("n_chars", F.length("text").cast("long"))
 
 

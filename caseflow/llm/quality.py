@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm.tables import read_text_table, written
+from caseflow.llm.tables import in_small_batches, read_text_table, written
 
 PLAIN_WORD = re.compile(r"(?<!\S)[\"'(]?[^\W\d_]+[\"')]?[.,;:?!]?(?!\S)")
 SYMBOLS = re.compile(r"[#*$%&|<>]+")
@@ -126,7 +126,8 @@ def judge_documents(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     posterior probability. Texts that fail the base check are never kept, and
     the rules are estimated on the others. A null text has no words. Repeated rows are judged each on their own.
     """
-    stats = written(docs.select("doc_id", F.pandas_udf(_statistics, STATISTICS)("text").alias("s"))
+    marks = F.pandas_udf(_statistics, STATISTICS)("text").alias("s")
+    stats = written(in_small_batches(docs).select("doc_id", marks)
                     .select("doc_id", "s.*"), "text-statistics")
     names = [f"vote_{i}" for i in range(len(RULES))]
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caseflow.llm.tables import read_text_table
+from caseflow.llm.tables import in_small_batches, read_text_table
 
 PASSAGE_BYTES = 100
 ANCHOR_BYTES = 32
@@ -287,7 +287,7 @@ def with_ranges(docs: DataFrame) -> DataFrame:
     texts, and if the texts are equal too, they count as one document and get
     the same result. A null text counts as empty.
     """
-    keyed = docs.withColumn("_place", F.coalesce("doc_id", F.lit((1 << 63) - 1))) \
+    keyed = in_small_batches(docs).withColumn("_place", F.coalesce("doc_id", F.lit((1 << 63) - 1))) \
         .withColumn("_tie", F.xxhash64("text"))
     # Both joins below take all columns, so Spark shuffles the texts once for both.
     spread = keyed.repartition("_place", "_tie")

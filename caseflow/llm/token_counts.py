@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from caseflow.llm.tables import fresh_path, read_text_table, tokenizer_file, written
+from caseflow.llm.tables import (fresh_path, in_small_batches, read_text_table,
+                                 tokenizer_file, written)
 
 CACHE_SCHEMA = "content string, tokenizer string, n_tokens long"
 CACHE_DIR_CONF = "spark.caseflow.tokens.dir"
@@ -87,7 +88,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str,
 
     asked = written(docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"),
                                 content), "text-digests")
-    missing = docs.select(content, normal.alias("text")).dropDuplicates(["content"]) \
+    missing = in_small_batches(docs).select(content, normal.alias("text")).dropDuplicates(["content"]) \
         .join(stored(), "content", "left_anti")
     missing.select("content", F.lit(version).alias("tokenizer"),
                    F.pandas_udf(_count(definition, by_word), "long")("text").alias("n_tokens")) \

@@ -20,14 +20,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm.tables import read_text_table
+from caseflow.llm.tables import in_small_batches, read_text_table
 
 WORD = re.compile(r"\w+")
 PASSAGE_WORDS = 4
 SIZES = (3, 4, 5)
 BUCKETS = 1 << 18
 DIMENSIONS = 4
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 SCORED_TOGETHER = 200
 TRAINING_ROWS = 2_000
 
@@ -203,14 +203,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame,
 
 def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every row of ``docs``."""
-    return docs.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False))
+    return in_small_batches(docs).select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False))
                        .alias("held_out"), toxicity(F.col("text"), model).alias("score")) \
         .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """The rows of ``docs`` whose score stays under ``threshold``."""
-    return docs.where(toxicity(docs["text"], model) < threshold)
+    return in_small_batches(docs).where(toxicity(docs["text"], model) < threshold)
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
