@@ -244,3 +244,60 @@ def sex_counts(cases: DataFrame, labels: Mapping[str, str] | None = None) -> Dat
     key = F.coalesce(*[F.when(F.col("sex") == k, F.lit(v)) for k, v in labels.items()],
                      F.lit("sex_unknown"))
     return band_pivot(cases, key, [*labels.values(), "sex_unknown"])
+
+
+def outcome_curves(cases: DataFrame, as_of: str) -> DataFrame:
+    """Shares of cases that died, recovered or are still open by each day since diagnosis.
+
+    Per age band, with cases that are open on ``as_of`` counted up to then
+    only. A case ends with its death, else its recovery; a negative duration
+    counts as 0. The windows run over one row per band and day.
+    """
+    ended = F.coalesce("died_on", "recovered_on", F.lit(as_of).cast("date"))
+    died = F.col("died_on").isNotNull()
+    counts = cases.where(F.col("diagnosed_on").isNotNull()).groupBy(
+        age_band("age").alias("age_band"),
+        F.greatest(F.date_diff(ended, "diagnosed_on"), F.lit(0)).alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(died).alias("deaths"),
+        F.count_if(~died & F.col("recovered_on").isNotNull()).alias("recoveries"))
+    # Days without an end are filled in between one duration and the next.
+    by_day = Window.partitionBy("age_band").orderBy("day")
+    gap = F.sequence(F.coalesce(F.lag("day").over(by_day) + 1, F.lit(0)), F.col("day"))
+    days = counts.withColumn("gap", gap).withColumn("last", F.col("day")) \
+        .withColumn("day", F.explode("gap"))
+    here = F.col("day") == F.col("last")
+    filled = days.select("age_band", "day", *[F.when(here, F.col(c)).otherwise(0).alias(c)
+                                              for c in ("n", "deaths", "recoveries")])
+    risk = filled.withColumn("at_risk", F.sum("n").over(
+        by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+    stays = (F.col("at_risk") - F.col("deaths") - F.col("recoveries")) / F.col("at_risk")
+    opened = risk.withColumn("open_share", F.product(stays).over(by_day))
+    before = opened.withColumn("before", F.lag("open_share", 1, 1.0).over(by_day))
+
+    def share(ends: str) -> Column:
+        return F.sum(F.col("before") * F.col(ends) / F.col("at_risk")).over(by_day)
+
+    return before.select("age_band", "day", "at_risk", share("deaths").alias("died_share"),
+                         share("recoveries").alias("recovered_share"), "open_share")
+
+
+def lagged_correlations(measures: DataFrame, panel: DataFrame, cols: Sequence[str],
+                        max_lag: int) -> DataFrame:
+    """Correlation of each measure with the cases 0 to ``max_lag`` days later, per department.
+
+    ``measures`` has ``region`` and ``date``; several rows of a day count as
+    one, with the largest value per measure. A pair needs both values; the
+    correlation is null where either side is the same in all pairs.
+    """
+    days = measures.where(F.col("region").isNotNull() & F.col("date").isNotNull()) \
+        .groupBy(F.col("region").alias("department"), "date").agg(*[F.max(c).alias(c) for c in cols])
+    ahead = days.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(max_lag)))) \
+        .withColumn("date", F.date_add("date", F.col("lag")))
+    pairs = ahead.join(panel.select("department", "date", "cases"), ["department", "date"]).select(
+        "department", "lag", "cases", F.inline(F.array(*[
+            F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in cols])))
+    constant = (F.min("value") == F.max("value")) | (F.min("cases") == F.max("cases"))
+    corr = F.try_divide(F.covar_pop("value", "cases"), F.stddev_pop("value") * F.stddev_pop("cases"))
+    return pairs.where(F.col("value").isNotNull()).groupBy("department", "measure", "lag").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.when(~constant, F.greatest(F.least(corr, F.lit(1.0)), F.lit(-1.0))).alias("corr"))

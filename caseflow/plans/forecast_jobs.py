@@ -35,8 +35,8 @@ def series_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return fc.number_rows(rows, [KEY])
 
 
-def _samples(rows: DataFrame, by, cols, target, horizon) -> DataFrame:
-    scaled = fc.standardise(rows, by, list(cols))
+def _samples(rows: DataFrame, by, cols, target, horizon, logs: bool = False) -> DataFrame:
+    scaled = fc.standardise(fc.log_scale(rows, cols) if logs else rows, by, list(cols))
     z = [f"z_{c}" for c in cols]
     checkpoint_dir(rows.sparkSession)
     return fc.add_windows(scaled, by, z, f"z_{target}", N_PAST, horizon) \
@@ -63,6 +63,11 @@ def _unscale(col: str = "prediction", target: str = TARGET):
     return inverse_scale(F.col(col), F.col(f"centre_{target}"), F.col(f"scale_{target}"))
 
 
+def _count(col: str = "prediction", target: str = TARGET):
+    """A standardised value on the log scale as a count."""
+    return fc.count_from_log(_unscale(col, target))
+
+
 def forecast_loss_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training and validation MAE of the direct forecaster after each boosting round."""
     samples = _samples(series_rows(spark, base_dir), [KEY], VALUES, TARGET, HORIZON) \
@@ -81,7 +86,7 @@ def forecast_loss_curve(spark: SparkSession, base_dir: str) -> DataFrame:
 def _backtest_parts(spark: SparkSession, base_dir: str):
     """Model trained on samples whose label day precedes each series' last 30 days,
     and its predictions for those 30 days, in original units."""
-    samples = _samples(series_rows(spark, base_dir), [KEY], VALUES, TARGET, HORIZON)
+    samples = _samples(series_rows(spark, base_dir), [KEY], VALUES, TARGET, HORIZON, logs=True)
     label_t = F.col("t") + HORIZON
     train = samples.where(F.col("label").isNotNull() & (label_t < F.col("n") - HORIZON))
     model = fc.fit_direct(train, ROUNDS, seed=SEED)
@@ -95,10 +100,9 @@ def series_forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     held = samples.where((label_t >= F.col("n") - HORIZON) & (label_t < F.col("n"))
                          & (F.col("n") >= 2 * HORIZON + N_PAST))
     scored = fc.predict_direct(model, held)
-    actual = inverse_scale(F.col("label"), F.col(f"centre_{TARGET}"), F.col(f"scale_{TARGET}"))
     return scored.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("n_eval"),
-        F.avg(F.abs(_unscale() - actual)).alias("mae"))
+        F.avg(F.abs(_count() - _count("label"))).alias("mae"))
 
 
 def reference_aligned_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,11 +117,11 @@ def reference_aligned_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
         .withColumns({"alignment": F.lit("forward"), "out_date": F.date_add("date", HORIZON)})
     scored = fc.predict_direct(model, shifted.unionByName(forward))
     return scored.select(KEY, "alignment", F.col("out_date").alias("date"),
-                         _unscale().alias("prediction"))
+                         _count().alias("prediction"))
 
 
 def _export_parts(spark: SparkSession, base_dir: str):
-    samples = _samples(series_rows(spark, base_dir), [KEY], VALUES, TARGET, LONG_HORIZON)
+    samples = _samples(series_rows(spark, base_dir), [KEY], VALUES, TARGET, LONG_HORIZON, logs=True)
     model = fc.fit_direct(samples.where(F.col("label").isNotNull()), ROUNDS, seed=SEED)
     return samples, model
 
@@ -126,7 +130,7 @@ def _forecasts(samples: DataFrame, model, horizon: int, key=KEY) -> DataFrame:
     ahead = samples.where(F.col("t") >= F.col("n") - horizon)
     scored = fc.predict_direct(model, ahead)
     return scored.select(key, F.date_add("date", horizon).alias("date"),
-                         _unscale().alias("forecast"))
+                         _count().alias("forecast"))
 
 
 def series_forecast_export(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,7 +161,7 @@ def forecast_overlay(spark: SparkSession, base_dir: str, start: str = OVERLAY_ST
     history = samples.where(F.col("label").isNotNull())
     fitted = fc.predict_direct(model, history).select(
         KEY, F.lit("fitted").alias("kind"), F.date_add("date", LONG_HORIZON).alias("date"),
-        _unscale().alias("value"))
+        _count().alias("value"))
     actual = series_rows(spark, base_dir).select(KEY, F.lit("actual").alias("kind"), "date",
                                                  F.col(TARGET).alias("value"))
     allrows = actual.unionByName(fitted).unionByName(forecast) \
@@ -189,9 +193,9 @@ REGIONAL_VALUES = ("cases", "recoveries", "deaths")
 def regional_case_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily cases per department 30 days past the panel, from one model over all departments."""
     panel = fc.number_rows(regional_calendar_panel(spark, base_dir), ["department"])
-    samples = _samples(panel, ["department"], REGIONAL_VALUES, "cases", HORIZON)
+    samples = _samples(panel, ["department"], REGIONAL_VALUES, "cases", HORIZON, logs=True)
     model = fc.fit_direct(samples.where(F.col("label").isNotNull()), ROUNDS, seed=SEED)
     ahead = samples.where(F.col("t") >= F.col("n") - HORIZON)
     scored = fc.predict_direct(model, ahead)
     return scored.select("department", F.date_add("date", HORIZON).alias("date"),
-                         _unscale("prediction", "cases").alias("forecast"))
+                         _count("prediction", "cases").alias("forecast"))

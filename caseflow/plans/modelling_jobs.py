@@ -155,7 +155,6 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.select("model", "date", "label", "prediction", mae.alias("mae"))
 
 
-
 def model_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out mean absolute error and R squared of each model on the test days.
 
@@ -164,6 +163,7 @@ def model_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     return vd.regression_metrics(model_comparison(spark, base_dir), by=["model"])
 
+
 def _grid(spark: SparkSession, base_dir: str, learner: str, grid: dict, name: str) -> DataFrame:
     """Grid search on the training days, with its two side outputs written.
 
@@ -200,7 +200,6 @@ def boosting_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     return _grid(spark, base_dir, "boosting", BOOSTING_GRID, "boosting_grid_search")
 
 
-
 def grid_search_leaders(spark: SparkSession, base_dir: str, n_top: int = TOP_RANKS) -> DataFrame:
     """The best-ranked settings of the forest, AdaBoost and boosting searches in one table.
 
@@ -220,6 +219,27 @@ def grid_search_leaders(spark: SparkSession, base_dir: str, n_top: int = TOP_RAN
         out = part if out is None else out.unionByName(part)
     return out
 
+
+def best_candidate_refit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test days predicted by the best setting of each grid search, refitted on all training days.
+
+    Settings and models come from training days alone; of settings that share
+    the first rank, the first by name is taken.
+    """
+    train, test = _train_test(spark, base_dir)
+    folds = vd.contiguous_folds(train, "date", GRID_FOLDS)
+    out = None
+    for learner, grid in (("forest", FOREST_GRID), ("adaboost", ADABOOST_GRID),
+                          ("boosting", BOOSTING_GRID)):
+        best = rg.grid_search(folds, SCORES, learner, grid, GRID_FOLDS, SEED) \
+            .orderBy("rank", "params").first()["params"]
+        preds = rg.grouped_fit_predict(train, test, SCORES, learner, rg.parse_params(best), SEED)
+        part = _scored(preds, test).select(F.lit(learner).alias("search"), F.lit(best).alias("params"),
+                                           "date", "label", "prediction", "mae")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def regression_study(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tune each model family on the training days and report its held-out error.
 

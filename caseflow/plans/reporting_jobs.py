@@ -1,4 +1,5 @@
-"""Checks of the raw line list, and daily counts corrected for late reports."""
+"""Checks of the raw line list, daily counts corrected for late reports, and
+how cases end and follow mobility."""
 
 from __future__ import annotations
 
@@ -6,11 +7,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseflow.operators.linelist import clean_line_list
-from caseflow.plans.linelist_jobs import DISTRICT_RECODES
+from caseflow.operators.reports import lagged_correlations, outcome_curves
+from caseflow.plans.feature_jobs import mobility_typed
+from caseflow.plans.linelist_jobs import DISTRICT_RECODES, clean_cases, regional_calendar_panel
 from caseflow.sources import tables
+from caseflow.sources.schemas import MOBILITY_MEASURES
 
 OLDEST_AGE = 112
 AS_OF = "2021-02-28"
+OBSERVED_UNTIL = "2021-03-15"
+LONGEST_LAG = 30
 
 
 def with_broken_rules(raw: DataFrame) -> DataFrame:
@@ -83,3 +89,14 @@ def nowcast(raw: DataFrame, as_of: str) -> DataFrame:
 def daily_case_nowcast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily cases as known on the last day of February 2021, corrected for late reports."""
     return nowcast(tables.read_case_reports(spark, base_dir), AS_OF)
+
+
+def case_outcome_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability of having died or recovered by each day since diagnosis, per age band."""
+    return outcome_curves(clean_cases(spark, base_dir), OBSERVED_UNTIL)
+
+
+def mobility_lag_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How strongly each mobility measure goes with a department's cases up to 30 days later."""
+    return lagged_correlations(mobility_typed(spark, base_dir),
+                               regional_calendar_panel(spark, base_dir), MOBILITY_MEASURES, LONGEST_LAG)

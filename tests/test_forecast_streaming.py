@@ -100,3 +100,26 @@ def test_sketches_are_within_their_bounds(spark, odd_dir):
     raw = linelist_jobs.clean_cases(spark, odd_dir)
     for r in approx_jobs.approx_distinct_cases(spark, odd_dir).collect():
         assert r.approx_cases <= r.rows * 1.05
+
+
+def test_log_scale_round_trip(spark):
+    rows = spark.createDataFrame([(0.0,), (3.0,), (-4.0,), (None,)], "a double")
+    back = fc.log_scale(rows, ["a"]).select(fc.count_from_log(F.col("a")).alias("a"))
+    values = [r.a for r in back.collect()]
+    assert values[0] == 0 and values[1] == pytest.approx(3) and values[2] == 0
+
+
+def test_forecasts_are_dated_counts(spark, small_dir):
+    out = jobs.regional_case_forecast(spark, small_dir).groupBy("department").agg(
+        F.count_distinct("date").alias("days"), F.count(F.lit(1)).alias("n"),
+        F.min("date").alias("first"), F.min("forecast").alias("low"), F.max("forecast").alias("high"))
+    for r in out.collect():
+        assert (r.days, r.n, str(r["first"])) == (30, 30, "2021-03-01")
+        assert r.low >= 0 and np.isfinite(r.high)
+
+
+def test_backtest_scores_thirty_days_of_each_long_series(spark, small_dir):
+    sizes = jobs.series_rows(spark, small_dir).groupBy(jobs.KEY).count().where("count >= 63").count()
+    scores = jobs.series_forecast_backtest(spark, small_dir).collect()
+    assert len(scores) == sizes
+    assert all(r.n_eval == 30 and np.isfinite(r.mae) for r in scores)

@@ -141,3 +141,17 @@ def test_top_candidates_keep_ties(spark):
     full = {r.params: r for r in ranked.collect()}
     assert abs(full["b"].std_score - np.std([0.5, 0.7])) < 1e-12
     assert full["e"].rank == 5
+
+
+def test_refits_predict_every_test_day_within_the_labels(spark, small_dir):
+    days = jobs.regression_rows(spark, small_dir).collect()
+    labels = [r.label for r in days if r.split == "train"]
+    test = {r.date: r.label for r in days if r.split == "test"}
+    rows = jobs.best_candidate_refit(spark, small_dir).collect()
+    for search in ("forest", "adaboost", "boosting"):
+        part = [r for r in rows if r.search == search]
+        assert {r.date: r.label for r in part} == test and len(part) == len(test)
+        assert len({r.params for r in part}) == 1
+        assert part[0].mae == pytest.approx(np.mean([abs(r.prediction - r.label) for r in part]))
+        if search != "boosting":
+            assert all(min(labels) <= r.prediction <= max(labels) for r in part)

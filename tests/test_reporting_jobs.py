@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseflow.plans import linelist_jobs, reporting_jobs
+from caseflow.plans import reporting_sql as sql
 from caseflow.sources import tables
 from caseflow.streaming import panels
+from tests.conftest import assert_same_rows
 
 
 def test_quarantine_and_accepted_cases_make_up_the_input(spark, odd_dir):
@@ -76,3 +78,21 @@ def test_streams_lose_no_row(spark, small_dir, tmp_path, files):
     assert sorted(map(tuple, panels.panel_from_flows(flows).collect())) == sorted(map(tuple, batch.collect()))
     status = panels.streaming_department_status(spark, str(tmp_path)).agg(F.sum("n")).first()[0]
     assert status == raw.distinct().count()
+
+
+@pytest.mark.parametrize("job,query", [
+    (reporting_jobs.case_outcome_curves, sql.CASE_OUTCOME_CURVES_SQL),
+    (reporting_jobs.mobility_lag_correlation, sql.MOBILITY_LAG_CORRELATION_SQL)])
+def test_outcomes_and_lags_match_sql(spark, small_dir, odd_dir, job, query):
+    for folder in (small_dir, odd_dir):
+        assert_same_rows(job(spark, folder), query, folder)
+
+
+def test_outcome_shares_add_up_and_never_fall(spark, small_dir):
+    rows = reporting_jobs.case_outcome_curves(spark, small_dir).orderBy("age_band", "day").collect()
+    for r in rows:
+        assert r.died_share + r.recovered_share + r.open_share == pytest.approx(1, abs=1e-9)
+    for a, b in zip(rows, rows[1:]):
+        if a.age_band == b.age_band:
+            assert b.day == a.day + 1
+            assert a.died_share <= b.died_share and a.recovered_share <= b.recovered_share
