@@ -147,6 +147,7 @@ def repeats_earlier(buffer: np.ndarray, positions: np.ndarray) -> np.ndarray:
 def _distinct_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hashes = Hashes()
     for batch in batches:
+        batch = batch.drop_duplicates(["_place", "_tie"])
         texts = [(t or "").encode() for t in batch["text"]]
         place, tie = batch["_place"].to_numpy(), batch["_tie"].to_numpy()
         for part in blocks_of(texts):
@@ -165,15 +166,16 @@ def _excerpts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """
     hashes = Hashes()
     for batch in batches:
+        batch = batch.drop_duplicates(["_place", "_tie"])
         texts = [(t or "").encode() for t in batch["text"]]
         place, tie = batch["_place"].to_numpy(), batch["_tie"].to_numpy()
         for part in blocks_of(texts):
             text, start, n, anchor, recurs = anchored_runs(texts[part], hashes, inner=True)
             text = text + part.start
             shared = [np.asarray(a, dtype=np.int64) if a is not None else np.zeros(0, np.int64)
-                      for a in batch["_anchors"][part]]
+                      for a in batch["_anchors"].iloc[part]]
             common = [np.asarray(a, dtype=np.int64) if a is not None else np.zeros(0, np.int64)
-                      for a in batch["_common_anchors"][part]]
+                      for a in batch["_common_anchors"].iloc[part]]
             runs = pd.DataFrame({"text": text, "start": start, "n": n, "deal": anchor,
                                  "recurs": recurs})
             keys = [pd.DataFrame({"text": np.repeat(np.arange(part.start, part.stop),
@@ -226,7 +228,8 @@ def _removed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _ranges(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values(["place", "tie", "start"])
+    # Equal rows of different batches send the same excerpts.
+    rows = rows.sort_values(["place", "tie", "start"]).drop_duplicates(["place", "tie", "start"])
     settled = rows["bytes"].isna() | rows.duplicated("bytes")
     done = rows[settled]
     result = [pd.DataFrame({"place": done["place"], "tie": done["tie"], "start": done["start"],
@@ -294,10 +297,14 @@ def with_ranges(docs: DataFrame) -> DataFrame:
     anchors = keyed.select("_place", "_tie", "text") \
         .mapInPandas(_distinct_anchors, "anchor long, _place long, _tie long")
     same = Window.partitionBy("anchor")
-    repeated = anchors.withColumn("holders", F.count(F.lit(1)).over(same)).where("holders > 1") \
+    # Equal rows are one holder, so an anchor is shared only if places or ties differ.
+    several = (F.min("_place").over(same) != F.max("_place").over(same)) \
+        | (F.min("_tie").over(same) != F.max("_tie").over(same))
+    repeated = anchors.withColumn("holders", F.count(F.lit(1)).over(same)) \
+        .withColumn("several", several).where("several") \
         .groupBy("_place", "_tie").agg(
-            F.collect_list("anchor").alias("_anchors"),
-            F.collect_list(F.when(F.col("holders") > COMMON_ANCHOR, F.col("anchor")))
+            F.collect_set("anchor").alias("_anchors"),
+            F.collect_set(F.when(F.col("holders") > COMMON_ANCHOR, F.col("anchor")))
             .alias("_common_anchors"))
     excerpts = spread.join(repeated, ["_place", "_tie"], "left").mapInPandas(_excerpts, EXCERPT)
     ranges = excerpts.repartition("deal").sortWithinPartitions("deal") \

@@ -111,6 +111,24 @@ def test_repeats_with_odd_rows(spark):
     assert repeated_text.without_repeats(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("batch_rows", [10_000, 1])
+@pytest.mark.parametrize("common", [repeated_text.COMMON_ANCHOR, 1])
+def test_equal_rows_keep_their_text(spark, monkeypatch, common, batch_rows):
+    monkeypatch.setattr(repeated_text, "COMMON_ANCHOR", common)
+    one, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "vw")
+    docs = frame(spark, [(7, one), (7, one), (None, other), (None, other), (8, one + " more"),
+                         (9, "x" * 300), (9, "x" * 300)])
+    limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, batch_rows)
+    try:
+        kept = sorted((r.doc_id or 0, r.text) for r in repeated_text.without_repeats(docs).collect())
+    finally:
+        spark.conf.set(limit, before)
+    own = brute_cut([(9, "x" * 300)])[9].decode()
+    assert kept == [(0, other)] * 2 + [(7, one)] * 2 + [(8, " more")] + [(9, own)] * 2
+
+
 def brute_tiles(text: list[int], item: list[int], least: int) -> int:
     """Words covered when the longest free common run is marked again and again."""
     text, item, covered = list(text), list(item), 0
