@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.llm.tables import in_small_batches, read_text_table, written
@@ -174,31 +174,39 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     most ``max_bits`` apart. Null and empty texts share the fingerprint zero.
     Null ids are kept; a group of nothing but null ids has a null component.
     """
+    return _grouped(docs, shingle_words, max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, *extra: Column) -> DataFrame:
+    """``doc_id``, ``fp``, ``component_id`` and the ``extra`` columns of every row of ``docs``."""
     def marks(texts: pd.Series) -> pd.Series:
         values = [fingerprint(t, shingle_words) for t in texts]
         return pd.Series(np.array(values, dtype=np.uint64).view(np.int64))
 
     prints = written(in_small_batches(docs).select(
-        "doc_id", F.pandas_udf(marks, "long")("text").alias("fp")), "fingerprints")
+        "doc_id", F.pandas_udf(marks, "long")("text").alias("fp"), *extra), "fingerprints")
     first = written(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-prints")
     linked = link_fingerprints(first.select("fp"), max_bits)
     named = first.join(linked, first.fp == linked.node, "left") \
         .select("fp", "first_id", F.coalesce("component", "fp").alias("component"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = named.join(smallest, "component").select("fp", "component_id")
-    return prints.join(groups, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    return prints.join(groups, "fp")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """The rows of ``docs`` without near duplicates: one row of each group stays.
 
-    That is the row with the group's smallest ``doc_id``. Rows without an id
-    cannot be told apart and all stay.
+    That is the row with the group's smallest ``doc_id``; if several have it,
+    all of them stay. Rows without an id cannot be told apart and all stay.
+    Other texts with the id of a removed row are not affected.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    text_hash = F.xxhash64("text").alias("_text_hash")
+    later = _grouped(docs, shingle_words, max_bits, text_hash) \
+        .where(F.col("doc_id") != F.col("component_id")).select("doc_id", "_text_hash")
+    return docs.withColumn("_text_hash", text_hash) \
+        .join(later, ["doc_id", "_text_hash"], "left_anti").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -70,6 +70,13 @@ def test_near_duplicate_groups(spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_a_shared_id_does_not_remove_another_text(spark):
+    long_text = " ".join(f"w{i}" for i in range(400))
+    docs = frame(spark, [(2, long_text), (7, long_text.upper()), (7, "a text of its own"), (7, None)])
+    kept = {(r.doc_id, r.text) for r in near_duplicates.keep_one_per_group(docs).collect()}
+    assert kept == {(2, long_text), (7, "a text of its own"), (7, None)}
+
+
 def brute_cut(texts: list[tuple[int, str]]) -> dict[int, bytes]:
     seen, kept = set(), {}
     for i, text in sorted(texts):
