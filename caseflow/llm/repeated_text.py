@@ -2,14 +2,11 @@
 
 Every byte that lies in a passage of ``PASSAGE_BYTES`` bytes that also starts
 earlier, in a document with a smaller number or further up in the same one, is
-removed. The earlier match comes from a longest-previous-factor array: suffixes
-are sorted, and the neighbours in that order which start earlier in the text
-show how long the longest earlier match is. Only "at least a passage" matters,
-so suffixes are compared over that length and equal ones stay in text order.
-The previous smaller position is then the neighbour before, and the next
-smaller position never matches.
-
-Suffix arrays need all text that may match in one place. Passages are therefore
+removed. Only whether an earlier match is at least a passage long matters, not
+how long it is. So passages are sorted by their bytes, equal ones in text
+order, and each is compared with the one before it.
+
+Sorting needs all text that may match in one place. Passages are therefore
 dealt out by their anchor, the smallest hash among the ``ANCHOR_BYTES``-byte
 strings in them: equal passages have equal anchors. Neighbouring passages
 mostly share an anchor and travel as one excerpt. An anchor that only one place
