@@ -167,9 +167,9 @@ def approximate_neighbours(spark: SparkSession, base_dir: str, k: int = NEIGHBOU
 
     Candidate pairs share a hash bucket in at least one of the hash tables
     and lie within ``radius``; the ``k`` closest candidates of each day are
-    kept. Days whose neighbours all fall in other buckets get fewer rows:
-    exactness is traded for a join whose cost grows with bucket sizes
-    instead of with all pairs.
+    kept. Days with fewer than ``k`` candidates get their exact neighbours
+    instead, however far away. For the others, exactness is traded for a join
+    whose cost grows with bucket sizes instead of with all pairs.
     """
     days = scaled_days(spark, base_dir)
     vec = VectorAssembler(inputCols=list(FEATURES), outputCol="v").transform(days) \
@@ -180,8 +180,15 @@ def approximate_neighbours(spark: SparkSession, base_dir: str, k: int = NEIGHBOU
         .select(F.col("datasetA.date").alias("src"), F.col("datasetB.date").alias("dst"),
                 "distance").where(F.col("src") != F.col("dst"))
     w = Window.partitionBy("src").orderBy("distance", "dst")
-    return pairs.withColumn("rank", F.row_number().over(w).cast("int")) \
-        .where(F.col("rank") <= k).select("src", "rank", "dst", "distance")
+    near = pairs.withColumn("rank", F.row_number().over(w).cast("int")) \
+        .where(F.col("rank") <= k).select("src", "rank", "dst", "distance").checkpoint()
+    full = near.where(F.col("rank") == k).select("src")
+    pts = day_points(days, fitted_components(days))
+    alone = pts.join(full, pts["date"] == full["src"], "left_anti")
+    exact = nb.knn_pairs(alone, pts, k, "id", exclude_same="id")
+    exact = exact.join(_dates(days, "src"), "src").join(_dates(days, "dst"), "dst") \
+        .select(F.col("src_date").alias("src"), "rank", F.col("dst_date").alias("dst"), "distance")
+    return near.join(full, "src", "left_semi").unionByName(exact)
 
 
 def component_scatter_labels(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -85,6 +85,19 @@ def test_components_match_numpy(spark, small_dir):
     assert all(abs(r.s - 1) < 1e-9 for r in sums) and table.count() == 88
 
 
+@pytest.mark.parametrize("radius", [2 * jobs.EPS, 0.5])
+def test_approximate_neighbours_are_complete_and_mostly_exact(spark, small_dir, radius):
+    days = jobs.scaled_days(spark, small_dir).orderBy("date").collect()
+    X = np.array([[r[f] for f in FEATURES] for r in days], float)
+    full = np.sqrt(((X[:, None, :] - X[None, :, :]) ** 2).sum(-1))
+    np.fill_diagonal(full, np.inf)
+    furthest = {r.date: d for r, d in zip(days, np.sort(full, axis=1)[:, jobs.NEIGHBOURS - 1])}
+    rows = jobs.approximate_neighbours(spark, small_dir, radius=radius).collect()
+    assert len(rows) == len({(r.src, r.dst) for r in rows}) == jobs.NEIGHBOURS * len(days)
+    recall = sum(r.distance <= furthest[r.src] + 1e-9 for r in rows) / len(rows)
+    assert recall >= 0.9, recall
+
+
 def test_approximate_neighbours_are_true_distances(spark, small_dir):
     days = jobs.scaled_days(spark, small_dir).orderBy("date").collect()
     X = np.array([[r[f] for f in FEATURES] for r in days], float)
