@@ -11,10 +11,13 @@ documents. Only entries that can reach the wanted similarity are worked out.
 - Connected documents need no further entries. In each column, one row is
   multiplied with all others first, the one with the fewest columns of its
   own; a large group of near copies is joined by that alone. Columns that still
-  hold unconnected rows take more rows in the next round, eight times as many
-  each time, until none is left.
+  hold unconnected rows take many more rows in the next round, until none is
+  left.
 
-For the pairs that remain, the rest of the columns completes the overlap.
+For the pairs that remain, a bitmap of each row's columns, folded modulo its
+length, bounds the overlap over all columns from above: every bit in which two
+bitmaps differ stands for a column that only one row has. Few pairs beyond the
+similar ones pass this bound, and their whole texts decide.
 """
 
 from __future__ import annotations
@@ -35,6 +38,10 @@ REMEMBERED_WORDS = 300_000
 #: Column frequencies come from one document in so many, and are kept for so many columns at most.
 SAMPLED_ONE_IN = 16
 MOST_FREQUENT = 500_000
+#: Each round takes so many times as many rows of a column as the one before.
+ROWS_GROW = 32
+#: Texts to compare are picked out of the corpus by a broadcast list if there are at most so many.
+LISTED_TEXTS = 2_000_000
 MULTIPLIERS = np.array([xxhash.xxh64_intdigest(str(i)) | 1 for i in range(64)], np.uint64)
 
 
@@ -83,18 +90,33 @@ def frequent_columns(docs: DataFrame, n_words: int) -> tuple[np.ndarray, np.ndar
     return grams[order], n[order]
 
 
+def bitmap(grams: np.ndarray) -> np.ndarray:
+    """Parity of the number of shingles at each place modulo the length, a power of two."""
+    length = max(64, 1 << (2 * len(grams) - 1).bit_length())
+    places = (grams & np.uint64(length - 1)).view(np.int64)
+    return np.packbits(np.bincount(places, minlength=length) & 1, bitorder="little")
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """At least so many shingles are in only one of the two sets with these bitmaps."""
+    short, long = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    while len(long) > len(short):
+        long = long[:len(long) // 2] ^ long[len(long) // 2:]
+    return int(np.bitwise_count(short ^ long).sum(dtype=int))
+
+
 def marked(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """``doc_id, node, n, rare``: the text's hash, its number of shingles and the rarest of them.
+    """``doc_id, node, n, rare, bits``: the text's hash, number of shingles, rarest ones and bitmap.
 
     ``rare`` holds as many as a document may lack in a similar one, and one more.
     """
     frequent, frequency = frequent_columns(docs, n_words)
 
-    @F.pandas_udf("n long, rare array<long>")
+    @F.pandas_udf("n long, rare array<long>, bits binary")
     def rows(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         shingles = Shingles(n_words)
         for batch in batches:
-            sizes, rare = [], []
+            sizes, rare, bits = [], [], []
             for text in batch:
                 grams = shingles.of(text)
                 order = np.zeros(len(grams), np.int64)
@@ -105,7 +127,8 @@ def marked(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
                 sizes.append(n)
                 first = np.argsort(order, kind="stable")[:n - -(-percent * n // 100) + 1]
                 rare.append(grams[first].view(np.int64))
-            yield pd.DataFrame({"n": sizes, "rare": rare})
+                bits.append(bitmap(grams).tobytes())
+            yield pd.DataFrame({"n": sizes, "rare": rare, "bits": bits})
 
     return in_small_batches(docs).select(
         "doc_id", F.xxhash64("text").alias("node"), rows("text").alias("_r")).select("doc_id", "node", "_r.*")
@@ -116,7 +139,25 @@ def least_overlap(n: Column, other: Column, percent: int) -> Column:
     return F.ceil(percent * (n + other) / (100 + percent))
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
+def within_bound(pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The ``pairs`` whose bitmaps differ in no more than ``spare`` places."""
+    @F.pandas_udf("boolean")
+    def near(ours: pd.Series, theirs: pd.Series, spare: pd.Series) -> pd.Series:
+        return pd.Series([least_difference(a, b) <= n for a, b, n in zip(ours, theirs, spare)], dtype=bool)
+
+    return pairs.join(bitmaps.toDF("b", "_b"), "b").join(bitmaps.toDF("a", "_a"), "a") \
+        .where(near("_a", "_b", "spare")).select("a", "b")
+
+
+def texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, text`` of the wanted texts, each once."""
+    if nodes.count() <= LISTED_TEXTS:
+        nodes = F.broadcast(nodes)
+    return in_small_batches(docs).select(F.xxhash64("text").alias("node"), "text") \
+        .join(nodes, "node", "left_semi").dropDuplicates(["node"])
+
+
+def similar_pairs(pairs: DataFrame, docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose whole texts are similar enough."""
     @F.pandas_udf("boolean")
     def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -128,8 +169,9 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, n_words: int, percent: int
                 found.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield pd.Series(found, dtype=bool)
 
-    return pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("_b")), "b") \
-        .join(texts.select(F.col("node").alias("a"), F.col("text").alias("_a")), "a") \
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = written(texts_of(docs, nodes), "compared-texts")
+    return pairs.join(texts.toDF("b", "_b"), "b").join(texts.toDF("a", "_a"), "a") \
         .where(similar("_a", "_b")).select("a", "b")
 
 
@@ -139,13 +181,13 @@ def joined_nodes(docs: DataFrame, marks: DataFrame, n_words: int, percent: int)
     columns = marks.select("node", "n", F.posexplode("rare").alias("pos", "gram"))
     repeated = columns.groupBy("gram").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("gram")
     live = written(columns.join(repeated, "gram").distinct(), "shared-shingles")
-    texts = None
+    bitmaps = written(marks.select("node", "bits").dropDuplicates(["node"]), "bitmaps")
     links = spark.createDataFrame([], "a long, b long")
     groups = spark.createDataFrame([], "node long, component long")
+    # A row can be the smaller one of a pair only in a shorter block of columns.
+    smaller = F.col("pos") <= F.col("n") - least_overlap(F.col("n"), F.col("n"), percent)
     n_rows = 1
     while True:
-        # A row can be the smaller one of a pair only in a shorter block of columns.
-        smaller = F.col("pos") <= F.col("n") - least_overlap(F.col("n"), F.col("n"), percent)
         named = live.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")) \
             .drop("component")
         open_columns = named.groupBy("gram").agg(
@@ -154,23 +196,22 @@ def joined_nodes(docs: DataFrame, marks: DataFrame, n_words: int, percent: int)
         state = written(named.join(open_columns, "gram"), "open-shingles")
         if state.isEmpty():
             return groups
-        if texts is None:
-            nodes = state.select("node").distinct()
-            texts = written(in_small_batches(docs).select(F.xxhash64("text").alias("node"), "text")
-                            .join(nodes, "node", "left_semi").dropDuplicates(["node"]), "compared-texts")
-        first = state.where(smaller).groupBy("gram", F.pmod(F.xxhash64("node"), F.lit(n_rows)).alias("_slot")) \
-            .agg(F.min(F.struct(F.expr("group = _low").alias("last"), "pos", "n", "node", "group")).alias("row"))
-        first = written(first.select("gram", "row"), "multiplied-rows")
+        slot = F.pmod(F.xxhash64("node"), F.lit(n_rows)).alias("_slot")
+        first = written(state.where(smaller).groupBy("gram", slot).agg(
+            F.min(F.struct(F.expr("group = _low").alias("last"), "pos", "n", "node", "group")).alias("row"))
+            .select("gram", "row"), "multiplied-rows")
+        asked = least_overlap(F.col("n"), F.col("row.n"), percent)
         left = F.least(F.col("n") - F.col("pos"), F.col("row.n") - F.col("row.pos"))
-        pairs = state.join(first, "gram") \
-            .where((F.col("group") != F.col("row.group"))
-                   & (left >= least_overlap(F.col("n"), F.col("row.n"), percent))) \
-            .select(F.col("row.node").alias("a"), F.col("node").alias("b")).distinct()
-        links = written(links.unionByName(similar_pairs(pairs, texts, n_words, percent)), "similar-pairs")
-        groups = written(connected_components(links), "similar-groups")
+        pairs = state.join(first, "gram").where((F.col("group") != F.col("row.group")) & (left >= asked)) \
+            .select(F.col("row.node").alias("a"), F.col("node").alias("b"),
+                    (F.col("n") + F.col("row.n") - 2 * asked).alias("spare")).distinct()
+        close = written(within_bound(pairs, bitmaps), "close-pairs")
+        if not close.isEmpty():
+            links = written(links.unionByName(similar_pairs(close, docs, n_words, percent)), "similar-pairs")
+            groups = written(connected_components(links), "similar-groups")
         live = state.drop("group", "_low").join(
             first.select("gram", F.col("row.node").alias("node")), ["gram", "node"], "left_anti")
-        n_rows *= 8
+        n_rows *= ROWS_GROW
 
 
 def similar_groups(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:

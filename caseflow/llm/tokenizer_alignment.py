@@ -30,6 +30,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,8 @@ from caseflow.llm.tables import in_small_batches, read_text_table, tokenizer_fil
 
 #: No token of either kind reaches over a single blank between two other characters.
 SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
+#: How the byte-level tokenizer cuts a text before it merges bytes.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PARTS = 8
 ID_BITS, SLOT_BITS = 20, 24
 REMEMBERED_CHARS = 4_000_000
@@ -85,13 +88,13 @@ class Aligner:
     """Aligns the two tokenizers over stretches of text, each of which is encoded once and remembered."""
 
     def __init__(self, byte_level: str, piece_model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a = Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
+        vocabulary = Tokenizer.from_str(byte_level)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        self.a_tokens, self.b_tokens = byte_level_tokens(self.a), piece_tokens(self.b)
+        self.a_tokens, self.b_tokens = byte_level_tokens(vocabulary), piece_tokens(self.b)
+        special = vocabulary.get_added_tokens_decoder()
+        # Ids follow the order of the merges, so they serve as ranks; this encoder is several times as fast.
+        self.a = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, special_tokens={}, mergeable_ranks={
+            token: i for i, token in enumerate(self.a_tokens) if i not in special})
         self.known: dict[str, tuple | None] = {}
         self.n_chars = 0
 
@@ -103,9 +106,8 @@ class Aligner:
         self.n_chars += sum(map(len, new))
         for i in range(0, len(new), 1024):
             some = new[i:i + 1024]
-            encoded = self.a.encode_batch_fast([" " + s for s in some], add_special_tokens=False)
-            for s, a, b in zip(some, encoded, self.b.encode(some, num_threads=1)):
-                self.known[s] = self.align(" " + s, a.ids, b)
+            for s, b in zip(some, self.b.encode(some, num_threads=1)):
+                self.known[s] = self.align(" " + s, self.a.encode_ordinary(" " + s), b)
 
     def align(self, text: str, a: list[int], b: list[int]) -> tuple | None:
         """``(n_a, n_b, groups as text, linked pairs)``, or ``None`` if the tokens spell another text."""
