@@ -8,12 +8,14 @@ three consecutive days, labelled with the target 30 (or 75) rows later.
 
 from __future__ import annotations
 
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseflow.operators import forecast as fc
 from caseflow.operators.profile import inverse_scale
+from caseflow.operators.trend import fit_trend, forecast_trend, trend_samples
 from caseflow.plans.feature_jobs import series_export_typed
 from caseflow.plans.linelist_jobs import regional_calendar_panel
 from caseflow.runtime import checkpoint_dir
@@ -94,15 +96,53 @@ def _backtest_parts(spark: SparkSession, base_dir: str):
 
 
 def series_forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per series: MAE over its last 30 days of the forecaster trained before them."""
-    samples, model = _backtest_parts(spark, base_dir)
-    label_t = F.col("t") + HORIZON
-    held = samples.where((label_t >= F.col("n") - HORIZON) & (label_t < F.col("n"))
-                         & (F.col("n") >= 2 * HORIZON + N_PAST))
-    scored = fc.predict_direct(model, held)
-    return scored.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("n_eval"),
-        F.avg(F.abs(_count() - _count("label"))).alias("mae"))
+    """Per series: MAE over its last 30 days of a forecaster trained before them.
+
+    Each day is forecast from the three-day window ending 30 rows earlier and
+    the series' level and growth where its training days end.
+    """
+    rows = series_rows(spark, base_dir)
+    samples = _trend_samples(rows)
+    ends = rows.where((F.col("t") == F.col("n") - HORIZON - 1) & (F.col("n") >= 2 * HORIZON + N_PAST)) \
+        .select(KEY, F.col("date").alias("origin"))
+    own = rows.groupBy(KEY).agg(F.max(F.when(F.col("t") < F.col("n") - HORIZON, F.col("date"))).alias("_last"))
+    known = samples.join(own, KEY).where(F.col("label_date") <= F.col("_last")).drop("_last")
+    held = forecast_trend(fit_trend(known), samples.join(ends, [KEY, "origin"]))
+    return held.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_eval"),
+                                 F.avg(F.abs(F.col("forecast") - F.expm1("label"))).alias("mae"))
+
+
+def _trend_samples(rows: DataFrame) -> DataFrame:
+    checkpoint_dir(rows.sparkSession)
+    return trend_samples(rows, [KEY], TARGET, HORIZON).checkpoint()
+
+
+def forecast_by_origin(spark: SparkSession, base_dir: str, first: str = "2020-08-31") -> DataFrame:
+    """Errors of 30-day forecasts made anew at each month's end, per series.
+
+    A month's last day is an origin of a series that has 63 rows up to it and 30
+    after it. Every origin has a model of its own, trained on what all series
+    showed up to that day. ``naive_mae`` is the error of carrying the origin's
+    own count forward.
+    """
+    days = series_export_typed(spark, base_dir).dropDuplicates().where(
+        F.col("date").isNotNull() & F.col(TARGET).isNotNull())
+    samples = _trend_samples(days)
+    origins = fc.number_rows(days, [KEY]).where(
+        (F.col("date") == F.last_day("date")) & (F.col("date") >= F.lit(first).cast("date"))
+        & (F.col("t") + 1 >= 2 * HORIZON + N_PAST) & (F.col("t") + HORIZON < F.col("n"))) \
+        .select(KEY, F.col("date").alias("origin"), (F.col("t") + 1).cast("long").alias("n_train"),
+                F.col(TARGET).cast("double").alias("_last"))
+    asked = samples.join(origins, [KEY, "origin"]).checkpoint()
+    scored = []
+    for row in origins.select("origin").distinct().orderBy("origin").collect():
+        model = fit_trend(samples.where(F.col("label_date") <= F.lit(row.origin)))
+        scored.append(forecast_trend(model, asked.where(F.col("origin") == F.lit(row.origin))))
+    every = reduce(DataFrame.unionByName, scored) if scored else asked.withColumn("forecast", F.lit(0.0))
+    actual = F.expm1("label")
+    return every.groupBy(KEY, "origin", "n_train").agg(
+        F.avg(F.abs(F.col("forecast") - actual)).alias("mae"),
+        F.avg(F.abs(F.col("_last") - actual)).alias("naive_mae"))
 
 
 def reference_aligned_forecast(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,3 +28,21 @@ STREAMING_DAILY_PANEL_SQL = DAILY_PANEL_SQL
 STREAMING_DEPARTMENT_STATUS_SQL = CLEAN_CASES_SQL + """
 SELECT department, status, CAST(count(*) AS BIGINT) AS n FROM cases GROUP BY 1, 2
 """
+
+#: Origins of the repeated forecasts with their known rows and the error of the origin's own count.
+FORECAST_ORIGINS_SQL = """
+WITH typed AS (
+    SELECT DISTINCT series_key, TRY_CAST(date_text AS DATE) AS date, v1, v2, v3, v4, v5, v6, v7
+    FROM series_export),
+days AS (
+    SELECT series_key, date, TRY_CAST(REPLACE(v1, ',', '') AS DOUBLE) AS v FROM typed),
+numbered AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY series_key ORDER BY date) AS k,
+           COUNT(*) OVER (PARTITION BY series_key) AS n
+    FROM days WHERE date IS NOT NULL AND v IS NOT NULL)
+SELECT o.series_key, o.date AS origin, o.k AS n_train, AVG(ABS(o.v - later.v)) AS naive_mae
+FROM numbered o JOIN numbered later
+  ON later.series_key = o.series_key AND later.k BETWEEN o.k + 1 AND o.k + 30
+WHERE o.date = LAST_DAY(o.date) AND o.date >= DATE '2020-08-31' AND o.k >= 63 AND o.k + 30 <= o.n
+GROUP BY ALL
+"""

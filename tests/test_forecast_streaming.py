@@ -123,3 +123,27 @@ def test_backtest_scores_thirty_days_of_each_long_series(spark, small_dir):
     scores = jobs.series_forecast_backtest(spark, small_dir).collect()
     assert len(scores) == sizes
     assert all(r.n_eval == 30 and np.isfinite(r.mae) for r in scores)
+
+
+def test_backtest_is_no_worse_than_the_last_value(spark, medium_dir):
+    rows = jobs.series_rows(spark, medium_dir)
+    last = rows.where("t = n - 31").select(jobs.KEY, F.col(jobs.TARGET).alias("last"))
+    plain = rows.where("t >= n - 30").join(last, jobs.KEY).groupBy(jobs.KEY).agg(
+        F.avg(F.abs(F.col(jobs.TARGET) - F.col("last"))).alias("plain"))
+    both = jobs.series_forecast_backtest(spark, medium_dir).join(plain, jobs.KEY).collect()
+    assert both and [r[jobs.KEY] for r in both if r.mae > r.plain] == []
+
+
+def test_forecasts_by_origin(spark, odd_dir, monkeypatch):
+    scores = jobs.forecast_by_origin(spark, odd_dir)
+    rows = [tuple(r) for r in scores.collect()]
+    assert sum(r[3] for r in rows) < sum(r[4] for r in rows) and all(np.isfinite(r[3]) for r in rows)
+    assert_same_rows(scores.drop("mae"), sql.FORECAST_ORIGINS_SQL, odd_dir)
+    # The same series, with every figure after November made up: earlier forecasts must not change.
+    typed = jobs.series_export_typed(spark, odd_dir)
+    cut = F.lit("2020-11-30").cast("date")
+    monkeypatch.setattr(jobs, "series_export_typed", lambda *_: typed.withColumn(
+        "v1", F.when(F.col("date") > cut, F.lit(7)).otherwise(F.col("v1"))))
+    again = {tuple(r)[:2]: r.mae for r in jobs.forecast_by_origin(spark, odd_dir).collect()}
+    early = [r for r in rows if r[1] <= dt.date(2020, 10, 31)]
+    assert early and all(again[r[:2]] == pytest.approx(r[3]) for r in early)
