@@ -64,6 +64,26 @@ def test_knn_breaks_ties_by_smaller_id_and_matches_brute_force(spark):
             assert got[(i, rank)] == (j, d)
 
 
+@pytest.mark.parametrize("exclude", ["id", "fold", None])
+def test_neighbours_in_a_crowd_and_far_from_it(spark, exclude):
+    rng = np.random.default_rng(6)
+    x = np.vstack([rng.normal(0, 0.01, (400, 3)), rng.normal(0, 5, (150, 3)), [[900, 0, 0], [0, -700, 3]],
+                   np.zeros((40, 3))])
+    rows = [(i, i % 5, *map(float, v)) for i, v in enumerate(x)]
+    pts = nb.points(spark.createDataFrame(rows, "id long, fold int, a double, b double, c double"),
+                    "id", ["a", "b", "c"], ["a", "b"], extra=["fold"])
+    far = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    keep = {"id": ~np.eye(len(x), dtype=bool), None: np.ones_like(far, dtype=bool),
+            "fold": np.subtract.outer(np.arange(len(x)), np.arange(len(x))) % 5 != 0}[exclude]
+    want = np.sort(np.where(keep, far, np.inf), axis=1)[:, :4]
+    got = np.full((len(x), 4), np.nan)
+    for r in nb.knn_pairs(pts, pts, 4, "id", exclude_same=exclude).collect():
+        got[r.src, r.rank - 1] = r.distance
+        assert keep[r.src, r.dst] and abs(far[r.src, r.dst] - r.distance) < 1e-9
+    assert np.allclose(got, want)
+    assert nb.knn_pairs(pts, pts.limit(0), 4, "id").count() == 0
+
+
 def test_components_match_numpy(spark, small_dir):
     days = jobs.scaled_days(spark, small_dir)
     comps = jobs.fitted_components(days)
