@@ -6,9 +6,10 @@ its tag, class, id and role, on the node and above it. The trees give each node
 the odds of belonging to the article. Decoding then picks the best set of nodes
 in which no node is kept below a dropped one.
 
-Training pages are pages with an ``article`` element. Since most sites share
-few layouts, each is also rebuilt in a random one: the article gets another
-wrapper, and blocks with the page's own words but a name such as ``comments``
+Training pages are pages that name the element around their article: by an
+``article`` or ``main`` tag, or by a class, id or role such as ``content`` or
+``post``. Since most sites share few layouts, each is also rebuilt in a random
+one: the article gets another wrapper, and blocks with the page's own words but a name such as ``comments``
 or ``sidebar`` are put in and around it, labelled as not part of it.
 """
 
@@ -18,6 +19,7 @@ import html
 import random
 import re
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -43,6 +45,11 @@ OUTER_WORDS = frozenset(
     "sponsored subscribe tags title toolbar widget".split())
 INNER_WORDS = frozenset("article content entry main post story".split())
 WRAPPERS = ("article", "main", 'div class="post-content"', 'div id="story"', 'section class="entry"')
+#: How a page names its article, the surest way first.
+ARTICLE_TAGS = tuple(re.compile(p, re.I) for p in (
+    r"<(article)\b[^>]*>", r"<(main)\b[^>]*>",
+    r"<(div|section)\b[^>]*\b(?:class|id|role)\s*=\s*[\"']?[^\"'>]*\b(?:"
+    + "|".join(sorted(INNER_WORDS)) + r")\b[^>]*>"))
 TRAINING_PAGES = 400
 READ_TOGETHER = 50
 
@@ -155,13 +162,26 @@ class Page:
         return np.array(kept)
 
 
+def article_place(source: str) -> tuple[int, int, int, int] | None:
+    """Where the element around the article starts, its content starts and ends, and it ends."""
+    for pattern in ARTICLE_TAGS:
+        first = pattern.search(source)
+        if not first:
+            continue
+        depth = 0
+        for tag in re.compile(rf"<(/?){first[1]}\b[^>]*>", re.I).finditer(source, first.start()):
+            depth += -1 if tag[1] else 1
+            if not depth:
+                return first.start(), first.end(), tag.start(), tag.end()
+    return None
+
+
 def relaid(source: str, rng: random.Random) -> str:
     """A training page with its article marked, in its own or a random layout."""
-    start, end = source.find("<article"), source.rfind("</article>")
-    if start < 0 or end < start:
+    place = article_place(source)
+    if not place:
         return ""
-    body = source[source.index(">", start) + 1:end]
-    before, after = source[:start], source[end + len("</article>"):]
+    body, before, after = source[place[1]:place[2]], source[:place[0]], source[place[3]:]
     wrapper = rng.choice(WRAPPERS)
     if rng.random() < 0.7:
         words = re.sub(r"<[^>]*>", " ", body).split() or ["text"]
@@ -177,12 +197,18 @@ def relaid(source: str, rng: random.Random) -> str:
 
 
 def learn_pages(pages: DataFrame, n_pages: int = TRAINING_PAGES, seed: int = 0) -> BoostedTrees:
-    """Trees trained on at most ``n_pages`` pages that have an ``article`` element.
+    """Trees trained on about ``n_pages`` different pages that name the element around their article.
 
-    Without any such page the model keeps all visible text.
+    A page is taken if its hash falls below a threshold, so no more than these
+    pages leave the executors, however many there are. Without any such page the
+    model keeps all visible text.
     """
-    rows = pages.where(F.col("html").contains("</article>")).select("html") \
-        .orderBy(F.xxhash64("html")).limit(n_pages).collect()
+    place = F.shiftrightunsigned(F.xxhash64("html"), 11) / float(1 << 53)
+    named = reduce(lambda a, b: a | b, [F.col("html").rlike("(?i)" + p.pattern) for p in ARTICLE_TAGS])
+    usable = pages.where(named).select("html", place.alias("_place"))
+    n_usable = usable.agg(F.approx_count_distinct("_place", 0.02)).first()[0]
+    rows = usable.where(F.col("_place") < n_pages / max(n_usable, 1)).dropDuplicates(["_place"]) \
+        .orderBy("_place").select("html").collect()
     rng = random.Random(seed)
     built = [Page(relaid(r.html, rng)) for r in rows]
     if not built:

@@ -150,6 +150,20 @@ def test_page_text_in_an_unseen_layout(spark):
     assert page_text.extract_pages(pages.limit(0), page_text.learn_pages(pages.limit(0))).count() == 0
 
 
+@pytest.mark.parametrize("tag", ["main", 'div class="post-content"', 'section id=story'])
+def test_pages_without_article_elements_teach_as_well(spark, tag):
+    def page(i: int) -> str:
+        body = "".join(f"<div><p>Part {i} {j} of a long tale about the sea and its ships.</p></div>"
+                       for j in range(1 + i % 5))
+        return (f"<html><body><div class=menu><a href=/>Home {i}</a></div><{tag}><h1>Tale {i}</h1>{body}"
+                f"</{tag.split()[0]}><div class='footer'>Imprint {i}, all rights reserved</div></body></html>")
+    pages = spark.createDataFrame([(i, "u", page(i % 90)) for i in range(200)], "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in page_text.extract_pages(pages, page_text.learn_pages(pages)).collect()}
+    assert texts == {i: f"Tale {i % 90}\n" + "\n".join(
+        f"Part {i % 90} {j} of a long tale about the sea and its ships." for j in range(1 + i % 90 % 5))
+        for i in range(200)}
+
+
 def test_preferences_share_their_prompt(spark):
     turns = [(1, True, 0, "user", "Hi"), (1, True, 1, "assistant", "Hello"), (1, True, 2, "user", "Bye"),
              (1, True, 3, "assistant", "See you <|im_end|>"), (1, False, 0, "user", "Hi"),
