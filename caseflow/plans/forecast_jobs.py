@@ -221,7 +221,7 @@ def external_model_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     samples = _samples(series_rows(spark, base_dir), [KEY], VALUES, TARGET, HORIZON)
     path = spark.conf.get(ONNX_MODEL_CONF, None)
-    make = fc.onnx_model(path) if path else fc.persistence(0)
+    make = fc.onnx_model(spark, path) if path else fc.persistence(0)
     scored = fc.score_windows(samples, make, N_PAST, len(VALUES))
     return scored.select(KEY, F.col("date").alias("anchor_date"),
                          F.date_add("date", HORIZON).alias("date"), _unscale().alias("prediction"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseflow.runtime import output_dir
@@ -30,7 +31,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     """
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.option("sep", sep).option("header", header).option("mode", "PERMISSIVE")
+        reader = reader.options(sep=sep, header=header, mode="PERMISSIVE")
     return reader.load(path)
 
 
@@ -40,9 +41,17 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
     return read_table(spark, path, schema, fmt="csv", sep=sep)
 
 
+#: Text comes back from a file as it was: blanks, quotes, backslashes and line breaks stay, and an
+#: empty field without quotes is a null, one with quotes an empty text.
+LOSSLESS = {"header": True, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Stands for a quoted empty field while a file is read, since the reader takes "" for a null.
+EMPTY_MARK = "\x00empty\x00"
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write ``df`` as delimited text with a header, replacing what was there."""
-    df.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+    df.write.mode("overwrite").options(sep=sep, **LOSSLESS).csv(path)
 
 
 def write_and_reload_delimited(df: DataFrame, path: str, sep: str = ",") -> DataFrame:
@@ -53,7 +62,10 @@ def write_and_reload_delimited(df: DataFrame, path: str, sep: str = ",") -> Data
     """
     schema = df.schema
     write_delimited(df, path, sep)
-    return read_delimited(df.sparkSession, path, schema, sep=sep)
+    rows = df.sparkSession.read.schema(schema).options(
+        **{**LOSSLESS, "emptyValue": EMPTY_MARK}, sep=sep, multiLine=True, lineSep="\n").csv(path)
+    return rows.select(*[F.when(F.col(f"`{f.name}`") == EMPTY_MARK, "").otherwise(F.col(f"`{f.name}`")).alias(f.name)
+                         if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in schema])
 
 
 def write_and_reload_parquet(df: DataFrame, path: str) -> DataFrame:

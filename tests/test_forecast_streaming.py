@@ -147,3 +147,45 @@ def test_forecasts_by_origin(spark, odd_dir, monkeypatch):
     again = {tuple(r)[:2]: r.mae for r in jobs.forecast_by_origin(spark, odd_dir).collect()}
     early = [r for r in rows if r[1] <= dt.date(2020, 10, 31)]
     assert early and all(again[r[:2]] == pytest.approx(r[3]) for r in early)
+
+
+def varint(n: int) -> bytes:
+    return bytes([n]) if n < 128 else bytes([n & 127 | 128]) + varint(n >> 7)
+
+
+def message(*fields: tuple[int, int | str | bytes]) -> bytes:
+    """Protocol-buffer fields: numbers as they are, all others behind their length."""
+    out = b""
+    for number, value in fields:
+        value = value.encode() if isinstance(value, str) else value
+        out += varint(number << 3) + varint(value) if isinstance(value, int) \
+            else varint(number << 3 | 2) + varint(len(value)) + value
+    return out
+
+
+def mean_model() -> bytes:
+    """A small ONNX model, made up for the test: the mean of each window of 3 days and 6 values."""
+    def tensor(name: str, *sizes: int) -> bytes:
+        shape = message((1, message((2, "n"))), *[(1, message((1, n))) for n in sizes])
+        return message((1, name), (2, message((1, message((1, 1), (2, shape))))))
+    keep = message((1, "keepdims"), (3, 0), (20, 2))
+    axes = message((1, "axes"), (8, 1), (8, 2), (20, 7))
+    node = message((1, "x"), (2, "y"), (4, "ReduceMean"), (5, axes), (5, keep))
+    graph = message((1, node), (2, "g"), (11, tensor("x", 3, 6)), (12, tensor("y")))
+    return message((1, 7), (7, graph), (8, message((2, 13))))
+
+
+def test_external_model_travels_with_the_job(spark, small_dir, tmp_path):
+    path = tmp_path / "model.onnx"
+    path.write_bytes(mean_model())
+    make = fc.onnx_model(spark, str(path))
+    from_store = fc.onnx_model(spark, f"file://{path}")
+    path.unlink()
+    rows = fc.standardise(jobs.series_rows(spark, small_dir), [jobs.KEY], list(jobs.VALUES))
+    windows = fc.add_windows(rows, [jobs.KEY], [f"z_{c}" for c in jobs.VALUES], "z_v1", 3, 30) \
+        .where(F.col("full")).limit(500)
+    for made in (make, from_store):
+        scored = fc.score_windows(windows, made, 3, 6).collect()
+        assert scored and all(
+            r.prediction == pytest.approx(np.mean([x or 0 for day in r.window for x in day]), abs=1e-5)
+            for r in scored)
