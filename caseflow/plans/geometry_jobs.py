@@ -130,11 +130,7 @@ def dbscan_radius_sweep(spark: SparkSession, base_dir: str,
     """Number of clusters and of noise days for each radius of the sweep."""
     days = scaled_days(spark, base_dir)
     pts = day_points(days, fitted_components(days))
-    labels = dn.dbscan_sweep(pts, SWEEP_RADII, min_points)
-    return labels.groupBy("eps").agg(
-        F.count_distinct(F.when(F.col("cluster") != dn.NOISE, F.col("cluster")))
-        .cast("long").alias("n_clusters"),
-        F.count(F.when(F.col("cluster") == dn.NOISE, F.lit(1))).alias("n_noise"))
+    return dn.dbscan_sweep(pts, SWEEP_RADII, min_points)
 
 
 def density_outliers(spark: SparkSession, base_dir: str, eps: float = EPS,

@@ -46,6 +46,19 @@ def test_dbscan_on_a_line(spark):
     assert outliers == {6}
 
 
+@pytest.mark.parametrize("min_points", [1, 3, 5])
+def test_sweep_equals_one_clustering_per_radius(spark, min_points):
+    rng = np.random.default_rng(4)
+    pts = line_points(spark, [float(x) for x in rng.integers(0, 60, 50)] + [200.0, 201.0])
+    for r in dn.dbscan_sweep(pts, [0.5, 1.0, 3.0], min_points).collect():
+        labels = dn.dbscan(pts, r.eps, min_points).collect()
+        if min_points > 1:
+            assert r.n_clusters == len({x.cluster for x in labels} - {-1}), r
+            assert r.n_noise == sum(x.cluster == -1 for x in labels), r
+        else:
+            assert r.n_noise == 0
+
+
 def test_components_of_a_long_chain(spark):
     n = 200
     edges = spark.createDataFrame([(i, i + 1) for i in range(n - 1) if i != 99], "a long, b long")
