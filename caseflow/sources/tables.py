@@ -35,12 +35,6 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     return reader.load(path)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
-                   sep: str = ";") -> DataFrame:
-    """Read delimited text with a header line, semicolon-separated by default."""
-    return read_table(spark, path, schema, fmt="csv", sep=sep)
-
-
 #: Text comes back from a file as it was: blanks, quotes, backslashes and line breaks stay, and an
 #: empty field without quotes is a null, one with quotes an empty text.
 LOSSLESS = {"header": True, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
@@ -49,6 +43,15 @@ LOSSLESS = {"header": True, "quote": '"', "escape": '"', "nullValue": "", "empty
 EMPTY_MARK = "\x00empty\x00"
 
 
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
+                   sep: str = ";") -> DataFrame:
+    """Read delimited text with a header line, semicolon-separated by default, as ``write_delimited`` writes it."""
+    rows = spark.read.schema(schema).options(
+        **{**LOSSLESS, "emptyValue": EMPTY_MARK}, sep=sep, multiLine=True, lineSep="\n").csv(path)
+    return rows.select(*[F.when(F.col(f"`{f.name}`") == EMPTY_MARK, "").otherwise(F.col(f"`{f.name}`")).alias(f.name)
+                         if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in schema])
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write ``df`` as delimited text with a header, replacing what was there."""
     df.write.mode("overwrite").options(sep=sep, **LOSSLESS).csv(path)
@@ -62,10 +65,7 @@ def write_and_reload_delimited(df: DataFrame, path: str, sep: str = ",") -> Data
     """
     schema = df.schema
     write_delimited(df, path, sep)
-    rows = df.sparkSession.read.schema(schema).options(
-        **{**LOSSLESS, "emptyValue": EMPTY_MARK}, sep=sep, multiLine=True, lineSep="\n").csv(path)
-    return rows.select(*[F.when(F.col(f"`{f.name}`") == EMPTY_MARK, "").otherwise(F.col(f"`{f.name}`")).alias(f.name)
-                         if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in schema])
+    return read_delimited(df.sparkSession, path, schema, sep=sep)
 
 
 def write_and_reload_parquet(df: DataFrame, path: str) -> DataFrame:
