@@ -2,11 +2,11 @@
 
 Every byte that lies in a passage of ``PASSAGE_BYTES`` bytes that also starts
 earlier, in a document with a smaller number or further up in the same one, is
-removed. Only whether an earlier match is at least a passage long matters, not
-how long it is. So passages are sorted by their bytes, equal ones in text
-order, and each is compared with the one before it.
+removed. The passages are put in suffix order. There, the previous and the next
+smaller position hold the longest earlier match of each passage, its longest
+previous factor; one of at least a passage's length is a repeat.
 
-Sorting needs all text that may match in one place. Passages are therefore
+Suffix order needs all text that may match in one place. Passages are therefore
 dealt out by their anchor, the smallest hash among the ``ANCHOR_BYTES``-byte
 strings in them: equal passages have equal anchors. Neighbouring passages
 mostly share an anchor and travel as one excerpt. An anchor that only one place
@@ -119,26 +119,66 @@ def blocks_of(texts: list[bytes]) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
-def repeats_earlier(buffer: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """Whether the passage at each position also starts at an earlier one of ``positions``.
+def _match_before(position: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Length of the match with the nearest smaller position before each entry.
 
-    ``positions`` ascend and have a whole passage each.
+    ``position`` lists text positions in suffix order, ``common`` the match of
+    each entry with the one before it. An entry whose neighbour lies later in
+    the text hops on to the neighbour's own candidate.
     """
-    padded = np.append(buffer, np.zeros(PASSAGE_BYTES, dtype=np.uint8))
-    rank = np.zeros(len(buffer), dtype=np.uint64)
+    candidate, length = np.arange(-1, len(position) - 1), common.copy()
+    bounded = np.append(position, -1)
+    open_ = np.flatnonzero(bounded[candidate] > position)
+    while len(open_):
+        hop = candidate[open_]
+        length[open_] = np.minimum(length[open_], length[hop])
+        candidate[open_] = candidate[hop]
+        open_ = open_[bounded[candidate[open_]] > position[open_]]
+    return length
+
+
+def _common_prefix(a: np.ndarray, b: np.ndarray, words: np.ndarray,
+                   ranks: dict[int, np.ndarray]) -> np.ndarray:
+    """How many bytes two different passages share at the start, for each pair of positions."""
+    n = np.zeros(len(a), dtype=np.int64)
+    for size in sorted(ranks, reverse=True):
+        n += size * (ranks[size][a + n] == ranks[size][b + n])
+    differing = words[a + n] ^ words[b + n]
+    for equal in range(1, 8):
+        n += differing < np.uint64(1 << (64 - 8 * equal))
+    return n
+
+
+def factor_lengths(buffer: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Longest previous factors: how far the text at each position matches text at an earlier one.
+
+    ``positions`` ascend and have a whole passage each; matches count up to
+    ``PASSAGE_BYTES``. In suffix order, the longest earlier match is with the
+    nearest smaller position on either side.
+    """
+    padded = np.append(buffer, np.zeros(8, dtype=np.uint8))
+    words = np.zeros(len(buffer), dtype=np.uint64)
     for i in range(8):
-        rank = rank << np.uint64(8) | padded[i:i + len(buffer)]
-    rank, size = np.unique(rank, return_inverse=True)[1].astype(np.uint64), 8
+        words = words << np.uint64(8) | padded[i:i + len(buffer)]
+    size = 8
+    ranks = {size: np.unique(words, return_inverse=True)[1].astype(np.uint64)}
     while size * 2 <= PASSAGE_BYTES:
+        rank = ranks[size]
         later = np.append(rank[size:], np.zeros(min(size, len(rank)), dtype=np.uint64))
-        rank = np.unique(rank << np.uint64(32) | later[:len(rank)], return_inverse=True)[1] \
-            .astype(np.uint64)
         size *= 2
-    passage = rank[positions] << np.uint64(32) | rank[positions + PASSAGE_BYTES - size]
+        ranks[size] = np.unique(rank << np.uint64(32) | later, return_inverse=True)[1].astype(np.uint64)
+    passage = ranks[size][positions] << np.uint64(32) | ranks[size][positions + PASSAGE_BYTES - size]
     order = np.argsort(passage, kind="stable")
-    earlier = np.zeros(len(positions), dtype=bool)
-    earlier[order[1:]] = passage[order[1:]] == passage[order[:-1]]
-    return earlier
+    # Equal passages follow each other in text order: all but the first match in full.
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = passage[order[1:]] != passage[order[:-1]]
+    first = order[new]
+    at = positions[first]
+    common = np.concatenate([[0], _common_prefix(at[:-1], at[1:], words, ranks), [0]])
+    lengths = np.full(len(positions), PASSAGE_BYTES)
+    lengths[first] = np.maximum(_match_before(first, common[:-1]),
+                                _match_before(first[::-1], common[:0:-1])[::-1])
+    return lengths
 
 
 def _distinct_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -196,7 +236,10 @@ def _excerpts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             passages = runs["common"].to_numpy()
             if passages.any():
                 runs.loc[passages, "deal"] = [hash_passage(b) for b in runs["bytes"][passages]]
-            runs["bytes"] = runs["bytes"].mask(runs.duplicated("bytes"), None)
+            settled = runs.duplicated("bytes")
+            runs["bytes"] = runs["bytes"].mask(settled, None)
+            # What is settled needs no company, so it does not crowd a common passage's task.
+            runs["deal"] = runs["deal"].mask(settled, runs["place"] ^ runs["tie"])
             yield runs[["deal", "common", "place", "tie", "start", "n", "bytes"]]
 
 
@@ -207,38 +250,51 @@ def hash_passage(passage: bytes) -> int:
 
 
 def _removed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Byte ranges that repeat earlier text, from excerpts sorted by ``deal``."""
-    waiting: list[pd.DataFrame] = []
-    size = 0
+    """Byte ranges that repeat earlier text, from excerpts sorted by ``deal``.
+
+    Of equal excerpts only the earliest waits for the rest of its deal. So a
+    passage takes the same memory however many documents have it.
+    """
+    waiting, most = None, 2 * TOGETHER_BYTES
     for batch in batches:
-        waiting.append(batch)
-        size += int(batch["bytes"].str.len().sum())
-        if size > 2 * TOGETHER_BYTES:
-            rows = pd.concat(waiting)
+        settled = batch["bytes"].isna()
+        yield _whole(batch[settled])
+        rows = pd.concat([waiting, batch[~settled]])
+        if rows["bytes"].str.len().sum() > most:
             last = rows["deal"] == rows["deal"].iloc[-1]
-            if not last.all():
-                yield _ranges(rows[~last])
-            waiting = [rows[last]]
-            size = int(waiting[0]["bytes"].str.len().sum()) if not last.all() else 0
-    if waiting:
-        yield _ranges(pd.concat(waiting))
+            yield _ranges(rows[~last])
+            rows, repeats = _first_copies(rows[last])
+            yield _whole(repeats)
+            most = 2 * max(TOGETHER_BYTES, int(rows["bytes"].str.len().sum()))
+        waiting = rows
+    if waiting is not None:
+        yield _ranges(waiting)
 
 
-def _ranges(rows: pd.DataFrame) -> pd.DataFrame:
+def _whole(rows: pd.DataFrame) -> pd.DataFrame:
+    """The ranges of excerpts that are repeats from end to end."""
+    return pd.DataFrame({"place": rows["place"], "tie": rows["tie"], "start": rows["start"],
+                         "end": rows["start"] + rows["n"] + PASSAGE_BYTES - 1})
+
+
+def _first_copies(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The earliest of equal excerpts, in text order, and the others."""
     # Equal rows of different batches send the same excerpts.
     rows = rows.sort_values(["place", "tie", "start"]).drop_duplicates(["place", "tie", "start"])
-    settled = rows["bytes"].isna() | rows.duplicated("bytes")
-    done = rows[settled]
-    result = [pd.DataFrame({"place": done["place"], "tie": done["tie"], "start": done["start"],
-                            "end": done["start"] + done["n"] + PASSAGE_BYTES - 1})]
-    rows = rows[~settled]
+    repeats = rows.duplicated("bytes")
+    return rows[~repeats], rows[repeats]
+
+
+def _ranges(rows: pd.DataFrame) -> pd.DataFrame:
+    rows, repeats = _first_copies(rows)
+    result = [_whole(repeats)]
     if len(rows):
         n = rows["n"].to_numpy()
         sizes = n + PASSAGE_BYTES - 1
         offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         positions = np.repeat(np.cumsum(sizes) - sizes, n) + offset
         buffer = np.frombuffer(b"".join(rows["bytes"]), dtype=np.uint8)
-        earlier = repeats_earlier(buffer, positions)
+        earlier = factor_lengths(buffer, positions) >= PASSAGE_BYTES
         row = np.repeat(np.arange(len(rows)), n)
         edge = np.ones(len(row) + 1, dtype=bool)
         edge[1:-1] = (earlier[1:] != earlier[:-1]) | (row[1:] != row[:-1])

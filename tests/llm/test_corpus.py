@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -77,8 +79,9 @@ def test_a_shared_id_does_not_remove_another_text(spark):
     assert kept == {(2, long_text), (7, "a text of its own"), (7, None)}
 
 
-def brute_cut(texts: list[tuple[int, str]]) -> dict[int, bytes]:
-    seen, kept = set(), {}
+def brute_repeats(texts: list[tuple[int, str]]) -> dict[int, set[int]]:
+    """Positions of the repeated bytes of each text."""
+    seen, repeats = set(), {}
     for i, text in sorted(texts):
         data = text.encode()
         gone = set()
@@ -86,8 +89,13 @@ def brute_cut(texts: list[tuple[int, str]]) -> dict[int, bytes]:
             if data[p:p + 100] in seen:
                 gone.update(range(p, p + 100))
             seen.add(data[p:p + 100])
-        kept[i] = bytes(c for p, c in enumerate(data) if p not in gone)
-    return kept
+        repeats[i] = gone
+    return repeats
+
+
+def brute_cut(texts: list[tuple[int, str]]) -> dict[int, bytes]:
+    repeats = brute_repeats(texts)
+    return {i: bytes(c for p, c in enumerate(text.encode()) if p not in repeats[i]) for i, text in texts}
 
 
 @pytest.mark.parametrize("common", [repeated_text.COMMON_ANCHOR, 2])
@@ -105,6 +113,40 @@ def test_repeats_match_brute_force(spark, monkeypatch, common):
     cut = repeated_text.F.pandas_udf(repeated_text._cut, "n_removed long, n_spans long, kept binary")
     rows = repeated_text.with_ranges(docs).withColumn("cut", cut("text", "_ranges")).collect()
     assert {r.doc_id: bytes(r.cut.kept) for r in rows} == brute_cut(texts)
+    assert {r.doc_id: (r.cut.n_removed, r.cut.n_spans) for r in rows} == {
+        i: (len(gone), sum(p - 1 not in gone for p in gone)) for i, gone in brute_repeats(texts).items()}
+
+
+def test_factor_lengths_match_brute_force():
+    rng = random.Random(3)
+    size = repeated_text.PASSAGE_BYTES
+    for letters in ("ab", "a", "abcdefgh"):
+        parts = ["".join(rng.choice(letters) for _ in range(n)) for n in (60, 99, 130)]
+        text = "".join(rng.choice(parts) for _ in range(9)).encode()
+        positions = [i for i in range(len(text) - size + 1) if rng.random() < 0.8]
+        expected = [max((len(os.path.commonprefix([text[i:i + size], text[j:j + size]]))
+                         for j in positions if j < i), default=0) for i in positions]
+        got = repeated_text.factor_lengths(np.frombuffer(text, np.uint8), np.array(positions))
+        assert got.tolist() == expected
+
+
+def test_a_very_common_passage_keeps_one_copy_waiting(monkeypatch):
+    monkeypatch.setattr(repeated_text, "TOGETHER_BYTES", 1000)
+    rng = random.Random(5)
+    passage = bytes(range(100))
+    places = rng.sample(range(5000), 5000)
+    waiting = []
+    first_copies = repeated_text._first_copies
+
+    def watched(rows):
+        waiting.append(len(rows))
+        return first_copies(rows)
+    monkeypatch.setattr(repeated_text, "_first_copies", watched)
+    batches = (pd.DataFrame({"deal": 1, "common": True, "place": places[i:i + 50], "tie": 0, "start": 0,
+                             "n": 1, "bytes": [passage] * 50}) for i in range(0, 5000, 50))
+    removed = pd.concat(repeated_text._removed(batches))
+    assert sorted(removed["place"]) == list(range(1, 5000))
+    assert max(waiting) <= 51
 
 
 def test_repeats_with_odd_rows(spark):
