@@ -69,3 +69,19 @@ SELECT department, cases, deaths, expected, CASE WHEN expected > 0 THEN deaths /
             THEN h * pow(1 - 1 / (9 * h) + 1.96 / (3 * sqrt(h)), 3) / expected END AS high
 FROM d
 """
+
+COUNTRY_EPIDEMIC_CURVES_SQL = """
+WITH t AS (SELECT *, CAST(try_strptime(date_text, '%d/%m/%Y') AS DATE) AS date FROM indicators),
+m AS (SELECT location_code, date, max(total_cases) AS total, max(new_cases) AS c, max(new_deaths) AS d,
+             max(new_tests) AS n FROM t WHERE date IS NOT NULL GROUP BY 1, 2),
+z AS (SELECT location_code, min(CASE WHEN total_cases >= 100 THEN date END) AS day0,
+             nullif(max(population), 0) AS people FROM t WHERE date IS NOT NULL GROUP BY 1)
+SELECT a.location_code, a.date, CAST(a.date - day0 AS INT) AS epidemic_day,
+       100000 * avg(b.c) / any_value(people) AS cases_per_100k,
+       100000 * avg(b.d) / any_value(people) AS deaths_per_100k,
+       sum(CASE WHEN b.n IS NOT NULL THEN b.c END)
+         / nullif(sum(CASE WHEN b.c IS NOT NULL THEN b.n END), 0) AS positivity
+FROM m a JOIN z ON a.location_code = z.location_code AND a.date >= day0
+JOIN m b ON a.location_code = b.location_code AND b.date BETWEEN a.date - 6 AND a.date
+GROUP BY 1, 2, 3
+"""

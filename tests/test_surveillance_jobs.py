@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
+from caseflow.operators import risk
 from caseflow.operators import surveillance as sv
 from caseflow.plans import surveillance_jobs as jobs
 from caseflow.plans import surveillance_sql as sql
+from caseflow.plans.linelist_jobs import clean_cases
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -17,6 +20,7 @@ CASES = [
     (jobs.reproduction_number, sql.REPRODUCTION_NUMBER_SQL),
     (jobs.municipality_outbreak_alerts, sql.MUNICIPALITY_OUTBREAK_ALERTS_SQL),
     (jobs.age_adjusted_fatality, sql.AGE_ADJUSTED_FATALITY_SQL),
+    (jobs.country_epidemic_curves, sql.COUNTRY_EPIDEMIC_CURVES_SQL),
 ]
 
 
@@ -59,3 +63,29 @@ def test_expected_deaths_add_up(spark, small_dir):
     rows = jobs.age_adjusted_fatality(spark, small_dir).collect()
     assert sum(r.expected for r in rows) == pytest.approx(sum(r.deaths for r in rows))
     assert all(r.low <= r.ratio <= r.high for r in rows if r.ratio is not None)
+
+
+def log_loss(pairs: list[tuple[int, float]]) -> float:
+    return -sum(math.log(risk if died else 1 - risk) for died, risk in pairs) / len(pairs)
+
+
+def test_death_risk_beats_the_overall_share(spark, small_dir, odd_dir):
+    for base_dir in (small_dir, odd_dir):
+        cases = clean_cases(spark, base_dir).where("diagnosed_on IS NOT NULL")
+        share = cases.where("diagnosed_on <= '2020-07-31'").agg(F.avg("is_deceased")).first()[0]
+        rows = jobs.death_risk_scores(spark, base_dir).collect()
+        assert len(rows) == cases.where("diagnosed_on > '2020-07-31'").count()
+        assert all(0 < r.risk < 1 for r in rows)
+        assert log_loss([(r.died, r.risk) for r in rows]) < log_loss([(r.died, share) for r in rows])
+
+
+def test_unseen_and_missing_values_get_a_risk(spark):
+    schema = "age int, sex string, department string, contagion_source string, is_deceased int"
+    known = [(age, sex, "A", "RELACIONADO", int(age > 60 and i % 3 == 0))
+             for i in range(9) for age in (10, 30, 50, 70, 90) for sex in "FM"]
+    model = risk.fit_death_risk(spark.createDataFrame(known, schema))
+    asked = [(90, "F", "A", "RELACIONADO", 0), (90, "F", "A", "RELACIONADO", 1), (20, "F", "A", "RELACIONADO", 0),
+             (None, None, None, None, 0), (999, "X", "ELSEWHERE", "NEW", 0)]
+    old, same, young, *odd = [r.risk for r in risk.death_risk(model, spark.createDataFrame(asked, schema)).collect()]
+    assert old == same > young
+    assert all(0 < r < 1 for r in odd)
