@@ -8,6 +8,11 @@ triangle inequality, two fingerprints within ``r`` bits have distances to the
 vantage point that differ by ``r`` at most. So the near side also receives
 what lies up to ``r`` beyond the boundary, every pair meets in some shard, and
 all other branches are pruned. The same splitting goes on inside a shard.
+
+Fingerprints that all lie within a few bits of each other cannot be split by
+distance. A shard that stays large for this reason is linked by a join over
+the values that lie between two of them (see ``link_by_flips``), which spreads
+it over all tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +32,10 @@ SHARD_ROWS = 20_000
 MAX_SHARDS = 8_192
 SAMPLE_PER_SHARD = 16
 LEAF_ROWS = 256
+# A shard of over this many times SHARD_ROWS is linked by a join instead of in one task.
+DENSE_SHARD = 4
+# A split that leaves more than this share on one side does not divide its points.
+UNDIVIDED = 0.9
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -55,17 +64,23 @@ def _distance(points: np.ndarray, vantage: np.uint64) -> np.ndarray:
     return np.bitwise_count(points ^ vantage)
 
 
-def build_tree(sample: np.ndarray, depth: int) -> tuple | None:
-    """Nested ``(vantage, radius, near, far)`` nodes; ``None`` is a shard."""
+def build_tree(sample: np.ndarray, depth: int, max_bits: int) -> tuple | None:
+    """Nested ``(vantage, radius, near, far)`` nodes; ``None`` is a shard.
+
+    Points too close together to be divided stay in one shard; splitting them
+    further would only copy them to both sides.
+    """
     if depth == 0 or len(sample) < 4:
         return None
     vantage = sample[0]
     away = _distance(sample[1:], vantage)
     radius = int(np.median(away))
     near, far = sample[1:][away <= radius], sample[1:][away > radius]
-    if not len(near) or not len(far):
+    undivided = np.mean(away <= radius + max_bits) > UNDIVIDED
+    if not len(near) or not len(far) or undivided:
         return None
-    return vantage, radius, build_tree(near, depth - 1), build_tree(far, depth - 1)
+    return (vantage, radius, build_tree(near, depth - 1, max_bits),
+            build_tree(far, depth - 1, max_bits))
 
 
 def route(points: np.ndarray, tree: tuple | None, max_bits: int) -> list[np.ndarray]:
@@ -128,13 +143,34 @@ def group_points(points: np.ndarray, max_bits: int) -> np.ndarray:
         away = _distance(points[index], points[index[len(index) // 2]])
         radius = int(np.median(away))
         near, far = index[away <= radius + max_bits], index[away > radius]
-        if max(len(near), len(far)) > 0.9 * len(index):
+        if max(len(near), len(far)) > UNDIVIDED * len(index):
             _join_by_flips(points, index, root, max_bits)
         else:
             stack += [near, far]
     return root
 
 
+def link_by_flips(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Links ``(a, b)`` that connect all longs in ``fp`` at most ``max_bits`` apart.
+
+    Two fingerprints at most ``max_bits`` apart have a value half way between
+    them. Each one is sent to every value that few bits away, and all that meet
+    at a value are linked to the smallest of them. At most 65 can meet for two
+    bits, however dense the cloud is.
+    """
+    half = max_bits // 2
+    masks = [sum(1 << b for b in bits) for n in range(max_bits - half + 1)
+             for bits in combinations(range(64), n)]
+    signed = np.array(masks, dtype=np.uint64).view(np.int64).tolist()
+    # With an odd number of bits, one of the two is a bit closer to the value between them.
+    hub = F.min(F.when(F.bit_count("mask") <= half, F.col("fp")))
+    return distinct.select("fp", F.explode(F.lit(signed)).alias("mask")) \
+        .groupBy(F.col("fp").bitwiseXOR(F.col("mask")).alias("between")) \
+        .agg(F.collect_list("fp").alias("met"), hub.alias("b")) \
+        .where("b is not null and size(met) > 1") \
+        .select(F.explode("met").alias("a"), "b").where("a != b").distinct()
+
+
 def link_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     """``(node, component)`` of the distinct longs in ``fp`` that have another within ``max_bits``.
 
@@ -146,7 +182,7 @@ def link_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     sample = distinct.orderBy(F.xxhash64("fp")).limit(n_shards * SAMPLE_PER_SHARD).toPandas() \
         if n_shards > 1 else pd.DataFrame({"fp": []})
     points = sample["fp"].to_numpy(np.int64).view(np.uint64)
-    tree = build_tree(points, int(np.ceil(np.log2(n_shards))))
+    tree = build_tree(points, int(np.ceil(np.log2(n_shards))), max_bits)
 
     def deal(batches):
         for batch in batches:
@@ -161,8 +197,14 @@ def link_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
         moved = root != np.arange(len(root))
         return pd.DataFrame({"a": own[moved], "b": own[root[moved]]})
 
-    edges = distinct.mapInPandas(deal, "shard int, fp long") \
+    dealt = distinct.mapInPandas(deal, "shard int, fp long")
+    dense = [] if n_shards == 1 else [row["shard"] for row in dealt.groupBy("shard").agg(
+        F.count("fp").alias("n")).where(F.col("n") > DENSE_SHARD * SHARD_ROWS).collect()]
+    edges = dealt.where(~F.col("shard").isin(dense)) \
         .groupBy("shard").applyInPandas(link, "a long, b long")
+    if dense:
+        cloud = dealt.where(F.col("shard").isin(dense)).select("fp").distinct()
+        edges = edges.unionByName(link_by_flips(cloud, max_bits))
     return connected_components(edges)
 
 

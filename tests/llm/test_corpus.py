@@ -50,7 +50,7 @@ def expected_groups(points: np.ndarray) -> list[int]:
 def test_grouping_and_routing_lose_no_pair(close_points):
     want = expected_groups(close_points)
     assert near_duplicates.group_points(close_points, 2).tolist() == want
-    tree = near_duplicates.build_tree(close_points[::7], 5)
+    tree = near_duplicates.build_tree(close_points[::7], 5, 2)
     shards = [set(s.tolist()) for s in near_duplicates.route(close_points, tree, 2)]
     assert len(shards) > 8
     for i, j in zip(*np.nonzero(np.triu(np.bitwise_count(close_points[:, None] ^ close_points) <= 2, 1))):
@@ -60,6 +60,35 @@ def test_grouping_and_routing_lose_no_pair(close_points):
     assert root.tolist() == want
 
 
+@pytest.mark.parametrize("max_bits", [1, 2, 3])
+def test_a_dense_cloud_is_linked_by_a_join(spark, monkeypatch, max_bits):
+    """Made-up fingerprints: half scattered in pairs, half within a few bits of one value."""
+    rng = np.random.default_rng(8)
+    flips = np.uint64(1) << rng.integers(0, 64, (3, 400)).astype(np.uint64)
+    cloud = np.uint64(0x1234567890ABCDEF) ^ flips[0] ^ flips[1] ^ flips[2]
+    far = rng.integers(0, 2**63, 200, dtype=np.uint64)
+    points = np.unique(np.concatenate([cloud, far, far ^ flips[0][:200]]))
+    monkeypatch.setattr(near_duplicates, "SHARD_ROWS", 60)
+    joined = []
+    by_flips = near_duplicates.link_by_flips
+    monkeypatch.setattr(near_duplicates, "link_by_flips",
+                        lambda df, bits: joined.append(df.count()) or by_flips(df, bits))
+    df = spark.createDataFrame(pd.DataFrame({"fp": points.view(np.int64)}))
+    got = {r.node: r.component for r in near_duplicates.link_fingerprints(df, max_bits).collect()}
+    near = np.bitwise_count(points[:, None] ^ points) <= max_bits
+    group = np.arange(len(points))
+    while True:
+        lowest = np.where(near, group, len(points)).min(axis=1)
+        if (lowest == group).all():
+            break
+        group = lowest
+    want = {}
+    for g in np.unique(group):
+        members = points[group == g].view(np.int64).tolist()
+        want |= {m: min(members) for m in members if len(members) > 1}
+    assert got == want and sum(joined) > 240
+
+
 def test_near_duplicate_groups(spark):
     long_text = " ".join(f"w{i}" for i in range(400))
     docs = frame(spark, [(5, long_text), (2, long_text.upper()), (9, "other words here now"), (3, None),
