@@ -26,9 +26,8 @@ SEED = 0
 KNN_K = 20
 TREE_DEPTH = 4
 FOREST = {"n_trees": 32, "max_depth": 5, "min_leaf": 2}
-ADABOOST = {"n_rounds": 32, "rate": 0.1, "loss": "linear", "max_depth": None}
-BOOSTING = {"n_rounds": 512, "rate": 0.1, "loss": "huber", "alpha": 0.9, "max_depth": 3,
-            "max_features": None}
+ADABOOST = {"n_rounds": 32, "rate": 0.1, "loss": "linear"}
+BOOSTING = {"n_rounds": 512, "rate": 0.1, "loss": "huber", "alpha": 0.9, "max_depth": 3}
 
 # Grids searched by cross-validation.
 FOREST_GRID = {"n_trees": [32, 64, 128], "max_features": ["all", "sqrt"], "max_depth": [6, 4, 2],
@@ -109,11 +108,11 @@ def _forest(train, test):
 
 
 def _adaboost(train, test):
-    return rg.grouped_fit_predict(train, test, SCORES, "adaboost", ADABOOST, SEED)
+    return rg.ensemble_predict(train, test, SCORES, "adaboost", ADABOOST, SEED)
 
 
 def _boosting(train, test):
-    return rg.grouped_fit_predict(train, test, SCORES, "boosting", BOOSTING, SEED)
+    return rg.ensemble_predict(train, test, SCORES, "boosting", BOOSTING, SEED)
 
 
 def tree_regression(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,7 +179,7 @@ def _grid(spark: SparkSession, base_dir: str, learner: str, grid: dict, name: st
     best = ranked.orderBy("rank", "params").first()
     if best is not None:
         params = rg.parse_params(best["params"])
-        refit = _scored(rg.grouped_fit_predict(train, test, SCORES, learner, params, SEED), test)
+        refit = _scored(rg.ensemble_predict(train, test, SCORES, learner, params, SEED), test)
         tables.write_delimited(refit, tables.job_output_path(spark, base_dir, f"{name}_best"))
     return ranked.select("params", "mean_score", "std_score", "rank")
 
@@ -233,7 +232,7 @@ def best_candidate_refit(spark: SparkSession, base_dir: str) -> DataFrame:
                           ("boosting", BOOSTING_GRID)):
         best = rg.grid_search(folds, SCORES, learner, grid, GRID_FOLDS, SEED) \
             .orderBy("rank", "params").first()["params"]
-        preds = rg.grouped_fit_predict(train, test, SCORES, learner, rg.parse_params(best), SEED)
+        preds = rg.ensemble_predict(train, test, SCORES, learner, rg.parse_params(best), SEED)
         part = _scored(preds, test).select(F.lit(learner).alias("search"), F.lit(best).alias("params"),
                                            "date", "label", "prediction", "mae")
         out = part if out is None else out.unionByName(part)
@@ -260,7 +259,7 @@ def regression_study(spark: SparkSession, base_dir: str) -> DataFrame:
                           ("boosting", BOOSTING_GRID)):
         best = rg.grid_search(folds, SCORES, learner, grid, GRID_FOLDS, SEED) \
             .orderBy("rank", "params").first()
-        preds = rg.grouped_fit_predict(train, test, SCORES, learner,
+        preds = rg.ensemble_predict(train, test, SCORES, learner,
                                        rg.parse_params(best["params"]), SEED)
         rows.append((learner, best["params"], "r2", float(best["mean_score"]), preds))
     out = None

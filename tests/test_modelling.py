@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from caseflow.operators import binned_trees as bt
 from caseflow.operators import regression as rg
-from caseflow.operators import trees
 from caseflow.operators import validation as vd
 from caseflow.plans import modelling_jobs as jobs
 from caseflow.plans import modelling_sql as sql
@@ -69,26 +69,75 @@ def planted(n=200, seed=0):
     return X, y
 
 
+def in_bins(X):
+    """Each column cut into 32 bins of equal size, as the jobs do in Spark."""
+    cuts = np.quantile(X, np.arange(1, 32) / 32, axis=0)
+    return (X[:, None] >= cuts).sum(axis=1)
+
+
 @pytest.mark.parametrize("loss", ["squared", "absolute", "huber", "quantile"])
 def test_boosting_beats_a_constant(loss):
     X, y = planted()
-    predict = trees.fit_boosting(X[:150], y[:150], 100, 0.1, loss, 0.9, 3)
-    err = np.abs(predict(X[150:]) - y[150:]).mean()
+    bins = in_bins(X)
+    model = bt.fit("boosting", {"n_rounds": 100, "rate": 0.1, "loss": loss}, bins[:150], y[:150],
+                   np.ones(150))
+    err = np.abs(bt.predict(model, bins[150:], [100])[0] - y[150:]).mean()
     assert err < 0.5 * np.abs(y[150:] - np.median(y[:150])).mean()
     if loss == "quantile":
-        covered = np.mean(y[:150] <= predict(X[:150]))
+        covered = np.mean(y[:150] <= bt.predict(model, bins[:150], [100])[0])
         assert 0.8 <= covered <= 1.0
 
 
 def test_adaboost_and_forest():
     X, y = planted()
-    ada = trees.fit_adaboost(X[:150], y[:150], 32, 0.1, "linear", None, 0)
-    p = ada(X[150:])
+    bins, one = in_bins(X), np.ones(150)
+    ada = bt.fit("adaboost", {"n_rounds": 32, "rate": 0.1, "loss": "linear"}, bins[:150], y[:150], one)
+    p = bt.predict(ada, bins[150:], [32])[0]
+    assert len(ada["weight"]) == 32
     assert p.min() >= y[:150].min() and p.max() <= y[:150].max()
     assert np.abs(p - y[150:]).mean() < 0.5 * np.abs(y[150:] - np.median(y[:150])).mean()
-    big = trees.fit_forest(X[:150], y[:150], 16, 4, 2, 2, "sqrt", True, 7)
-    small = trees.fit_forest(X[:150], y[:150], 8, 4, 2, 2, "sqrt", True, 7)
-    assert np.allclose(big(X[150:], 8), small(X[150:]))
+    params = {"max_depth": 4, "min_leaf": 2, "max_features": "sqrt", "bootstrap": True}
+    big = bt.fit("forest", {**params, "n_trees": 16}, bins[:150], y[:150], one, 7)
+    small = bt.fit("forest", {**params, "n_trees": 8}, bins[:150], y[:150], one, 7)
+    assert np.allclose(bt.predict(big, bins[150:], [8]), bt.predict(small, bins[150:], [8]))
+
+
+def test_a_tree_takes_the_best_split_of_weighted_rows():
+    rng = np.random.default_rng(4)
+    for _ in range(20):
+        bins, y = rng.integers(0, 6, (40, 3)), rng.normal(size=40)
+        n = rng.integers(1, 5, 40).astype(float)
+        feature, cut, leaf = bt.grow(bins, y, n, 1, 10, 3, rng)
+        left = []
+        for f in range(3):
+            for c in range(5):
+                side = bins[:, f] <= c
+                if min(n[side].sum(), n[~side].sum()) >= 10:
+                    left.append((sum(n[s] @ (y[s] - np.average(y[s], weights=n[s])) ** 2
+                                     for s in (side, ~side)), f, c))
+        assert min(left)[1:] == (feature[0], cut[0])
+        assert (leaf == (bins[:, feature[0]] > cut[0])).all()
+
+
+def test_quantiles_count_repeated_rows():
+    rng = np.random.default_rng(6)
+    values, n, group = rng.normal(size=60), rng.integers(1, 6, 60), rng.integers(0, 4, 60)
+    for q in (0.5, 0.9):
+        got = bt.quantile(values, n.astype(float), q, group, 5)
+        want = [np.quantile(np.repeat(values[group == g], n[group == g]), q, method="inverted_cdf")
+                for g in range(4)]
+        assert np.allclose(got, want + [0])
+
+
+def test_the_summary_is_bounded_and_keeps_every_row(spark):
+    rows = spark.range(60_000).selectExpr("rand(1) a", "rand(2) b", "id", "id % 2 fold") \
+        .selectExpr("a", "b", "fold", "if(id = 7, null, 100 * a + id % 10) label").cache()
+    table = bt.summarise(bt.feature_bins(rows, ["a", "b"]).transform(rows), ["a", "b"], "label", "fold")
+    got = table.agg(F.count("n"), F.sum("n"), F.sum(F.col("n") * F.col("y")),
+                    F.sum(F.col("spread") + F.col("n") * F.col("y") ** 2)).first()
+    want = rows.agg(F.sum("label"), F.sum(F.col("label") ** 2)).first()
+    assert got[0] <= 2 * bt.FEATURE_BINS ** 2 * bt.LABEL_BINS and got[0] < 12_000
+    assert got[1] == 59_999 and got[2] == pytest.approx(want[0]) and got[3] == pytest.approx(want[1])
 
 
 def test_grid_search_ranks_every_candidate(spark):
