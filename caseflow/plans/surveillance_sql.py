@@ -85,3 +85,26 @@ FROM m a JOIN z ON a.location_code = z.location_code AND a.date >= day0
 JOIN m b ON a.location_code = b.location_code AND b.date BETWEEN a.date - 6 AND a.date
 GROUP BY 1, 2, 3
 """
+
+SIMILAR_PAST_WAVES_SQL = "WITH panel AS (" + REGIONAL_CALENDAR_PANEL_SQL + """),
+p AS (SELECT department, date, CAST(cases AS HUGEINT) AS c FROM panel WHERE department IS NOT NULL),
+s AS (SELECT a.department, a.date, CAST(sum(b.c) AS HUGEINT) AS total
+      FROM p a JOIN p b ON a.department = b.department AND b.date BETWEEN a.date AND a.date + 27
+      GROUP BY 1, 2 HAVING sum(b.c) > 0),
+t AS (SELECT max(date) AS last FROM p),
+d AS (SELECT n.department, m.department AS match_department, m.date AS match_start, n.total AS a, m.total AS b,
+             CAST(sum(abs(x.c * m.total - y.c * n.total)) AS HUGEINT) AS apart
+      FROM t JOIN s n ON n.date = last - 27 JOIN s m ON m.date <= last - 57
+      JOIN p x ON x.department = n.department AND x.date >= n.date
+      JOIN p y ON y.department = m.department AND y.date = m.date + CAST(x.date - n.date AS INT)
+      GROUP BY ALL),
+k AS (SELECT *, apart * 1000000000000000000 // b AS close FROM d),
+best AS (SELECT * FROM k QUALIFY row_number() OVER (
+         PARTITION BY department, match_department ORDER BY close, match_start) = 1)
+SELECT department, match_department,
+       CAST(row_number() OVER (PARTITION BY department ORDER BY close, match_department) AS INT) AS rank,
+       match_start, apart / b / a AS distance,
+       (SELECT list(CAST(c * a AS DOUBLE) / b ORDER BY date) FROM p
+        WHERE p.department = match_department AND date BETWEEN match_start + 28 AND match_start + 57) AS next_days
+FROM best
+"""

@@ -3,7 +3,7 @@ status counts.
 
 The stream reads the line list's own files. Exact repeated rows are dropped
 however far apart they arrive: there is no watermark, since one would discard
-late reports too, and the rows seen so far stay in the state store. Counts
+late reports too. The state store keeps a digest of 16 bytes for each row seen so far. Counts
 per (day, event kind) or per (department, status) are kept as streaming
 aggregate state, whose size is set by the calendar and the departments, not
 by the number of rows; a late report simply updates its day's counts.
@@ -33,8 +33,13 @@ def _stream(spark: SparkSession, path: str, files_per_batch: int = 100) -> DataF
     only as a pattern, here one that matches nothing but the path itself.
     """
     path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schemas.CASE_REPORTS) \
-        .option("maxFilesPerTrigger", files_per_batch).parquet(path).dropDuplicates()
+    rows = spark.readStream.schema(schemas.CASE_REPORTS) \
+        .option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    # JSON names every filled column, so different rows never give the same text. Its default
+    # format would cut times to milliseconds.
+    whole = F.to_json(F.struct("*"), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    digest = F.unhex(F.md5(whole))
+    return rows.withColumn("row_digest", digest).dropDuplicates(["row_digest"]).drop("row_digest")
 
 
 def _run_complete(agg: DataFrame, sink: str, chk: str) -> None:

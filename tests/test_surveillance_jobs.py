@@ -18,6 +18,7 @@ from tests.conftest import assert_same_rows
 CASES = [
     (jobs.daily_load_audit, sql.DAILY_LOAD_AUDIT_SQL),
     (jobs.reproduction_number, sql.REPRODUCTION_NUMBER_SQL),
+    (jobs.similar_past_waves, sql.SIMILAR_PAST_WAVES_SQL),
     (jobs.municipality_outbreak_alerts, sql.MUNICIPALITY_OUTBREAK_ALERTS_SQL),
     (jobs.age_adjusted_fatality, sql.AGE_ADJUSTED_FATALITY_SQL),
     (jobs.country_epidemic_curves, sql.COUNTRY_EPIDEMIC_CURVES_SQL),
@@ -65,6 +66,25 @@ def test_expected_deaths_add_up(spark, small_dir):
     assert all(r.low <= r.ratio <= r.high for r in rows if r.ratio is not None)
 
 
+def test_a_repeated_wave_is_found_at_its_scale(spark):
+    """Made-up counts: one department repeats another's wave with three times the cases."""
+    wave = [(i * 7) % 11 for i in range(28)]
+    days = {"A": [2] * 40 + wave + list(range(30)) + [1] * 30, "B": [5] * 100 + [3 * n for n in wave],
+            "quiet": [4] * 60 + [0] * 68, None: [1] * 128}
+    start = dt.date(2020, 3, 1)
+    panel = spark.createDataFrame([(name, start + dt.timedelta(i), n) for name, counts in days.items()
+                                   for i, n in enumerate(counts)], "department string, date date, cases long")
+    got = {(r.department, r["rank"]): r for r in sv.similar_waves(panel).collect()}
+    assert {name for name, _ in got} == {"A", "B"}
+    first = got["B", 1]
+    assert (first.match_department, first.match_start) == ("A", start + dt.timedelta(40))
+    assert first.distance == 0 and first.next_days == pytest.approx([3 * n for n in range(30)])
+    # Flat stretches are equally close everywhere: the earliest, then the first department by name.
+    assert [(got["A", i].match_department, got["A", i].match_start) for i in (1, 2, 3)] == [
+        ("A", start), ("B", start), ("quiet", start)]
+    assert sv.similar_waves(panel.limit(0)).count() == 0
+
+
 def log_loss(pairs: list[tuple[int, float]]) -> float:
     return -sum(math.log(risk if died else 1 - risk) for died, risk in pairs) / len(pairs)
 
