@@ -1,6 +1,7 @@
 """Line-list jobs against reference SQL over the small and the odd tables."""
 
 import datetime as dt
+import re
 
 import numpy as np
 import pandas as pd
@@ -100,3 +101,19 @@ def test_flows_whole_under_a_hot_department(spark):
             want[key] = want.get(key, 0) + 1
     assert got == want
     assert sum(v for (dep, kind, _), v in got.items() if kind == "CASES") == n
+
+
+def test_reports_that_differ_only_in_where_a_value_is_missing_both_count(spark):
+    # Made-up reports of one case: a copy, and the same word in another column.
+    rows = spark.createDataFrame([(1, "A", None), (1, "A", None), (1, None, "A"), (2, "A", None)],
+                                 "case_id long, sex string, condition string")
+    assert sorted(map(str, ll.distinct_reports(rows).collect())) == sorted(map(str, rows.distinct().collect()))
+    assert sorted(r.copy for r in ll.number_copies(rows).select("copy").collect()) == [1, 1, 1, 2]
+
+
+def test_repeats_are_dropped_after_shuffling_only_the_columns_in_use(spark, small_dir, capsys):
+    jobs.daily_panel(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    below = plan.partition("Exchange hashpartitioning(case_id")[2]
+    assert re.search(r"Project \[case_id#\w+, diagnosed_on#\w+, died_on#\w+, recovered_on#\w+, xxhash64", below)
+    assert "Aggregate" not in below
