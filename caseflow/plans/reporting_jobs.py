@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caseflow.operators.linelist import clean_line_list
+from caseflow.operators.linelist import clean_line_list, distinct_reports
 from caseflow.operators.reports import lagged_correlations, outcome_curves
 from caseflow.plans.feature_jobs import mobility_typed
 from caseflow.plans.linelist_jobs import DISTRICT_RECODES, clean_cases, regional_calendar_panel
@@ -33,14 +33,19 @@ def with_broken_rules(raw: DataFrame) -> DataFrame:
         "recovery_before_diagnosis": F.col("recovered_on") < F.col("diagnosed_on"),
     }
     broken = F.array_compact(F.array(*[F.when(rule, name) for name, rule in sorted(rules.items())]))
-    return raw.distinct().withColumn("reasons", broken)
+    return distinct_reports(raw).withColumn("reasons", broken)
 
 
 def line_list_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write accepted cases, cleaned, and the others with their reasons; return the others."""
-    raw = tables.read_case_reports(spark, base_dir)
-    checked = with_broken_rules(raw)
-    accepted = checked.where(F.size("reasons") == 0).select(*raw.columns)
+    """Write accepted cases, cleaned, and the others with their reasons; return the others.
+
+    The checked reports are written first, so that the line list is shuffled
+    once for both tables.
+    """
+    checked = tables.write_and_reload_parquet(
+        with_broken_rules(tables.read_case_reports(spark, base_dir)).drop("loaded_at"),
+        tables.job_output_path(spark, base_dir, "cases_checked"))
+    accepted = checked.where(F.size("reasons") == 0)
     clean_line_list(accepted, DISTRICT_RECODES, dedupe=False).write.mode("overwrite").parquet(
         tables.job_output_path(spark, base_dir, "cases_accepted"))
     aside = checked.where(F.size("reasons") > 0).select(
@@ -58,7 +63,7 @@ def nowcast(raw: DataFrame, as_of: str) -> DataFrame:
     the factors of the delays still ahead of it.
     """
     today = F.lit(as_of).cast("date")
-    known = raw.distinct().where((F.col("reported_on") <= today) & (F.col("diagnosed_on") <= today))
+    known = distinct_reports(raw).where((F.col("reported_on") <= today) & (F.col("diagnosed_on") <= today))
     counts = known.groupBy(
         F.col("diagnosed_on").alias("date"),
         F.greatest(F.date_diff("reported_on", "diagnosed_on"), F.lit(0)).alias("delay")) \

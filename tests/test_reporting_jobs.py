@@ -35,6 +35,11 @@ def test_quarantine_and_accepted_cases_make_up_the_input(spark, odd_dir):
         (r.case_id, reasons(r)) for r in rows if reasons(r))
 
 
+def test_rules_are_checked_in_one_shuffle_of_the_line_list(spark, small_dir, capsys):
+    reporting_jobs.with_broken_rules(tables.read_case_reports(spark, small_dir)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_nowcast_matches_a_plain_loop(spark, small_dir):
     as_of = dt.date(2021, 2, 28)
     raw = tables.read_case_reports(spark, small_dir)
