@@ -79,7 +79,8 @@ filled AS (
 ),
 features AS (
   SELECT f.*, """ + ", ".join(f"m.{m}" for m in _M) + """
-  FROM filled f LEFT JOIN (SELECT * FROM mob WHERE region IS NULL) m ON f.date = m.date
+  FROM filled f LEFT JOIN (SELECT date, """ + ", ".join(f"max({m}) AS {m}" for m in _M) + """
+                           FROM mob WHERE region IS NULL GROUP BY date) m ON f.date = m.date
 )"""
 
 FEATURE_COLUMNS = ("stringency_index", "total_tests", "new_tests", "new_deaths", "total_deaths",

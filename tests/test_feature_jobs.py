@@ -37,6 +37,21 @@ def test_feature_table_on_small_scale(spark, small_dir):
                      small_dir)
 
 
+def test_national_mobility_rows_of_a_day_merge_into_one(spark, small_dir):
+    cases = jobs.clean_cases(spark, small_dir)
+    indicators = jobs.indicators_typed(spark, small_dir)
+    parks, transit = ft.MOBILITY_MEASURES[2:4]
+    rows = spark.createDataFrame(
+        [(None, "2020-05-01", -3.0, None), (None, "2020-05-01", None, 4.0), (None, "2020-05-01", -8.0, 1.0),
+         ("BRISAS", "2020-05-01", 50.0, 50.0), (None, "2020-05-02", 2.0, None)],
+        f"region string, date string, {parks} double, {transit} double").withColumns(
+            {"date": F.to_date("date")} | {m: F.lit(None).cast("double") for m in ft.MOBILITY_MEASURES
+                                           if m not in (parks, transit)})
+    table = ft.daily_feature_table(cases, indicators, rows, "2020-05-01", "2020-05-03")
+    got = table.select(F.dayofmonth("date"), parks, transit).collect()
+    assert sorted(map(tuple, got)) == [(1, -3.0, 4.0), (2, 2.0, None), (3, None, None)]
+
+
 def test_forward_fill_example_and_idempotence(spark):
     nan = float("nan")
     df = spark.createDataFrame([(1, None), (2, 1.0), (3, nan), (4, None), (5, 4.0)],
