@@ -204,3 +204,15 @@ def test_refits_predict_every_test_day_within_the_labels(spark, small_dir):
         assert part[0].mae == pytest.approx(np.mean([abs(r.prediction - r.label) for r in part]))
         if search != "boosting":
             assert all(min(labels) <= r.prediction <= max(labels) for r in part)
+
+
+def test_copies_of_the_mobility_table_change_no_prediction(spark, small_dir, tmp_path):
+    for name in ("case_reports", "indicators", "mobility"):
+        rows = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        if name == "mobility":
+            rows = rows.unionByName(rows.withColumn("country_code", F.lit("XX")))
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    got = jobs.adaboost_regression(spark, str(tmp_path)).orderBy("date").collect()
+    want = jobs.adaboost_regression(spark, small_dir).orderBy("date").collect()
+    assert [r.date for r in got] == [r.date for r in want]
+    assert [r.prediction for r in got] == pytest.approx([r.prediction for r in want])
